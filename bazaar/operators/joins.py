@@ -1,0 +1,18 @@
+"""Join helpers: broadcast only behind a proven size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+LOOKUP_MAX_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it to a shuffle join.
+
+    The count reads at most ``max_rows + 1`` rows. Larger sides still join correctly, by sort-merge,
+    and adaptive execution may broadcast them at run time from measured shuffle sizes.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
