@@ -14,7 +14,7 @@ from bazaar.operators import customers as C
 from bazaar.operators import dimensions as D
 from bazaar.operators import sales as SL
 from bazaar.operators import staging as ST
-from bazaar.plans.replay import Warehouse
+from bazaar.plans.replay import CHECKED_CARDS_SQL, CHECKED_INVOICES_SQL, STAGED_CARDS_SQL, STAGED_INVOICES_SQL, Warehouse
 from bazaar.sources import tables as T
 
 
@@ -347,3 +347,121 @@ def pending_change_counts(spark: SparkSession, root: str) -> DataFrame:
     return j.select(
         S.BATCH_ID, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ["invoice_rows", "card_rows", "versions_opened"]]
     )
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------------------
+STAGE_INVOICE_DELIVERIES_SQL = "WITH" + STAGED_INVOICES_SQL + " SELECT * EXCLUDE (batch_id), batch_id FROM staged_invoices"
+
+STAGE_CARD_DELIVERIES_SQL = "WITH" + STAGED_CARDS_SQL + " SELECT * EXCLUDE (batch_id), batch_id FROM staged_cards"
+
+ROWS_PER_BATCH_SQL = "WITH" + STAGED_INVOICES_SQL + "," + STAGED_CARDS_SQL + """
+SELECT 'SRC_INVOICES' AS feed, refresh_dt, min(batch_id) AS batch_id, count(*) AS rows FROM staged_invoices GROUP BY 2
+UNION ALL
+SELECT 'SRC_CUSTOMERS_CC', refresh_dt, min(batch_id), count(*) FROM staged_cards GROUP BY 2"""
+
+VALIDATE_AND_QUARANTINE_INVOICES_SQL = "WITH" + CHECKED_INVOICES_SQL + """
+SELECT invoice_no, batch_id, quantity, "timestamp", reason IS NULL AS is_valid, reason FROM checked_invoices"""
+
+VALIDATE_AND_QUARANTINE_CARDS_SQL = "WITH" + CHECKED_CARDS_SQL + """
+SELECT customer_id, shopping_mall, "timestamp", payment_amount, batch_id, reason IS NULL AS is_valid, reason FROM checked_cards"""
+
+RELOAD_STAGING_FROM_DELIVERY_SQL = """
+SELECT invoice_no, customer_id, category, payment_method, coupon_id, discount, quantity, price, costs, revenue,
+       "timestamp", shopping_mall, district, lat, long, company_name, customer_rating, discount_size,
+       delivered_at AS refresh_dt, delivery_id::INT AS batch_id
+FROM invoice_lines WHERE delivery_id = 1"""
+
+DEFAULT_NULLS_SQL = "WITH" + CHECKED_INVOICES_SQL + """
+SELECT invoice_no, batch_id, coalesce(category, 'n.a.') AS category, coalesce(payment_method, 'n.a.') AS payment_method,
+       coalesce(coupon_id, 'n.a.') AS coupon_id, coalesce(district, 'n.a.') AS district,
+       coalesce(company_name, 'n.a.') AS company_name, coalesce(lat::DECIMAL(18,15), -1)::DECIMAL(18,15) AS lat,
+       coalesce(long::DECIMAL(18,15), -1)::DECIMAL(18,15) AS long
+FROM valid_invoices"""
+
+# Named entities: ids count on by first delivery, then text.
+LOAD_CATEGORIES_SQL = "WITH" + CHECKED_INVOICES_SQL + """,
+f AS (SELECT coalesce(category, 'n.a.') AS src, min(batch_id) AS fb, min(refresh_dt) AS ts FROM valid_invoices GROUP BY 1),
+n AS (SELECT * FROM f WHERE src <> 'n.a.')
+SELECT -1::BIGINT AS category_id, 'n.a.' AS category_src_id, 'n.a.' AS category_name, DATE '1900-01-01' AS insert_dt,
+       DATE '1900-01-01' AS update_dt, 'MANUAL' AS source_system, 'MANUAL' AS source_entity
+UNION ALL
+SELECT row_number() OVER (ORDER BY fb, src)::BIGINT, src, src, timezone('UTC', ts)::DATE, timezone('UTC', ts)::DATE,
+       'SA_SALES_INVOICES', 'SRC_INVOICES' FROM n"""
+
+LOAD_COMPANIES_SQL = LOAD_CATEGORIES_SQL.replace("coalesce(category, 'n.a.')", "coalesce(company_name, 'n.a.')").replace(
+    "category_", "company_")
+
+LOAD_COUPONS_SQL = "WITH" + CHECKED_INVOICES_SQL + """,
+f AS (SELECT coalesce(coupon_id, 'n.a.') AS code, coalesce(discount_size, 'n.a.') AS size, min(batch_id) AS fb,
+             min(refresh_dt) AS ts FROM valid_invoices GROUP BY 1, 2),
+n AS (SELECT * FROM f WHERE NOT (code = 'n.a.' AND size = 'n.a.'))
+SELECT -1::BIGINT AS coupon_id, 'n.a.' AS coupon_src_id, 'n.a.' AS discount_size, DATE '1900-01-01' AS insert_dt,
+       DATE '1900-01-01' AS update_dt, 'MANUAL' AS source_system, 'MANUAL' AS source_entity
+UNION ALL
+SELECT row_number() OVER (ORDER BY fb, code, size)::BIGINT, code, size, timezone('UTC', ts)::DATE,
+       timezone('UTC', ts)::DATE, 'SA_SALES_INVOICES', 'SRC_INVOICES' FROM n"""
+
+REFRESH_WORK_CUSTOMERS_SQL = "WITH" + STAGED_CARDS_SQL + """,
+t AS (SELECT DISTINCT customer_id, gender, age, customer_name FROM staged_cards WHERE customer_id IS NOT NULL)
+SELECT * FROM t WHERE customer_name IS NOT NULL
+   OR customer_id NOT IN (SELECT customer_id FROM t WHERE customer_name IS NOT NULL)"""
+
+NEW_CUSTOMER_TUPLES_SQL = "WITH" + STAGED_CARDS_SQL + """,
+t AS (SELECT DISTINCT customer_id, gender, age, customer_name FROM staged_cards WHERE customer_id IS NOT NULL),
+w AS (SELECT * FROM t WHERE customer_name IS NOT NULL
+      OR customer_id NOT IN (SELECT customer_id FROM t WHERE customer_name IS NOT NULL))
+SELECT customer_id AS customer_src_id, coalesce(customer_name, 'n.a.') AS customer_name,
+       coalesce(gender, 'n.a.') AS customer_gender,
+       CASE WHEN regexp_full_match(age, '[0-9]+') THEN coalesce(try_cast(age AS SMALLINT), -1) ELSE -1 END::SMALLINT AS customer_age,
+       'BL_CL' AS source_system, 'WRK_CUSTOMERS' AS source_entity FROM w
+UNION ALL
+SELECT DISTINCT customer_id, 'n.a.', 'n.a.', -1::SMALLINT, 'SA_SALES_INVOICES', 'SRC_INVOICES'
+FROM invoice_lines WHERE customer_id IS NOT NULL
+EXCEPT
+SELECT customer_src_id, customer_name, customer_gender, customer_age, source_system, source_entity FROM customer_history"""
+
+ASSIGN_SURROGATE_KEYS_SQL = """
+WITH codes AS (SELECT customer_id FROM invoice_lines UNION SELECT customer_id FROM card_payments),
+n AS (SELECT customer_id FROM codes WHERE customer_id IS NOT NULL
+      AND customer_id NOT IN (SELECT customer_src_id FROM customer_history))
+SELECT customer_id AS customer_code,
+       (greatest(0, (SELECT coalesce(max(customer_id), 0) FROM customer_history))
+        + row_number() OVER (ORDER BY customer_id))::BIGINT AS new_id
+FROM n"""
+
+UNNAMED_CARD_CUSTOMERS_SQL = """
+SELECT DISTINCT customer_id FROM card_payments WHERE customer_name IS NULL AND customer_id IS NOT NULL
+  AND customer_id NOT IN (SELECT customer_id FROM card_payments WHERE customer_name IS NOT NULL)"""
+
+CLOSED_CUSTOMER_HISTORIES_SQL = """
+SELECT * FROM customer_history WHERE customer_id IN (SELECT customer_id FROM customer_history WHERE is_active = 'N')"""
+
+DUPLICATE_GROUPS_SQL = """
+SELECT customer_src_id, source_system, count(*) AS active_rows FROM customer_history WHERE is_active = 'Y'
+GROUP BY 1, 2 HAVING count(*) > 1"""
+
+VERSIONS_STARTED_IN_MONTH_SQL = """
+SELECT customer_id, customer_src_id, start_dt, is_active FROM customer_history
+WHERE strftime(start_dt, '%Y-%m-%d') LIKE '2023-11-%'"""
+
+PENDING_INCREMENT_SQL = "WITH" + CHECKED_INVOICES_SQL + "," + CHECKED_CARDS_SQL + """,
+m AS (SELECT src_table_name, max(latest_load_ts) AS mark FROM load_marks GROUP BY 1),
+r AS (SELECT 'SRC_INVOICES' AS origin_system, invoice_no AS sale_src_id, customer_id AS customer_src_id,
+             shopping_mall AS store_name, event_dt, qty AS quantity, price_d AS price,
+             (price_d * qty)::DECIMAL(18,2) AS payment_amount, refresh_dt FROM valid_invoices
+      UNION ALL
+      SELECT 'SRC_CUSTOMERS_CC', 'n.a.', customer_id, shopping_mall, event_dt, -1::SMALLINT, -1::DECIMAL(18,2),
+             amount_d, refresh_dt FROM valid_cards)
+SELECT r.* FROM r LEFT JOIN m ON m.src_table_name = r.origin_system WHERE m.mark IS NULL OR r.refresh_dt > m.mark"""
+
+ADVANCE_LOAD_MARKS_SQL = "WITH" + CHECKED_INVOICES_SQL + "," + CHECKED_CARDS_SQL + """,
+r AS (SELECT 'SRC_INVOICES' AS src, refresh_dt FROM valid_invoices UNION ALL SELECT 'SRC_CUSTOMERS_CC', refresh_dt FROM valid_cards),
+l AS (SELECT src, max(refresh_dt) AS ts FROM r GROUP BY 1),
+k AS (SELECT src_table_name, target_table_name, procedure_name, latest_load_ts FROM load_marks
+      UNION ALL SELECT src, 'CE_SALES', 'CE_SALES_LOAD', NULL FROM l
+      WHERE src NOT IN (SELECT src_table_name FROM load_marks WHERE target_table_name = 'CE_SALES'
+                        AND procedure_name = 'CE_SALES_LOAD'))
+SELECT k.src_table_name, k.target_table_name, k.procedure_name,
+       CASE WHEN k.target_table_name = 'CE_SALES' AND k.procedure_name = 'CE_SALES_LOAD'
+            THEN greatest(k.latest_load_ts, l.ts) ELSE k.latest_load_ts END AS latest_load_ts
+FROM k LEFT JOIN l ON l.src = k.src_table_name"""

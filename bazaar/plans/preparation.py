@@ -190,3 +190,44 @@ def infer_feed_types(spark: SparkSession, root: str) -> DataFrame:
     out = long.withColumn("inferred_type", inferred).withColumn("_best", best_n)
     bad = F.when((F.col("inferred_type") == "int") | (F.col("_best") * 2 < n), F.lit(0)).otherwise(n - F.col("_best"))
     return out.select("column_name", "inferred_type", F.col("non_null").cast("bigint"), bad.cast("bigint").alias("bad_values"))
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------------------
+ENRICH_BY_MAPPING_SQL = """
+SELECT s.invoice_no, s.shopping_mall, m.company_name, m.district, p.lat, p.long
+FROM shopping_source s LEFT JOIN mall_directory m USING (shopping_mall) LEFT JOIN district_points p ON p.district = m.district"""
+
+SPLIT_FEEDS_SQL = """
+SELECT 'invoices' AS feed, invoice_no, customer_id, payment_method, shopping_mall, invoice_date FROM shopping_source
+UNION ALL
+SELECT 'cards', invoice_no, customer_id, payment_method, shopping_mall, invoice_date FROM shopping_source
+WHERE payment_method IN ('Credit Card', 'Debit Card')"""
+
+DEDUPE_KEEP_LAST_SQL = """
+SELECT customer_id, gender, age, payment_method, payment_amount, shopping_mall, "timestamp", max(customer_name) AS customer_name
+FROM card_payments GROUP BY customer_id, gender, age, payment_method, payment_amount, shopping_mall, "timestamp\""""
+
+CAP_EARLIEST_SQL = """
+WITH d AS (SELECT DISTINCT invoice_no, customer_id, category, payment_method, coupon_id, discount, quantity, price, costs,
+             revenue, "timestamp", shopping_mall, district, lat, long, company_name, customer_rating, discount_size
+           FROM invoice_lines
+           WHERE regexp_full_match("timestamp", '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+             AND try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') IS NOT NULL),
+o AS (SELECT *, row_number() OVER (ORDER BY strptime("timestamp", '%Y-%m-%d %H:%M:%S'), invoice_no NULLS FIRST,
+        customer_id NULLS FIRST, category NULLS FIRST, payment_method NULLS FIRST, coupon_id NULLS FIRST,
+        discount NULLS FIRST, quantity NULLS FIRST, price NULLS FIRST, costs NULLS FIRST, revenue NULLS FIRST,
+        "timestamp" NULLS FIRST, shopping_mall NULLS FIRST, district NULLS FIRST, lat NULLS FIRST, long NULLS FIRST,
+        company_name NULLS FIRST, customer_rating NULLS FIRST, discount_size NULLS FIRST) AS position FROM d)
+SELECT position::BIGINT AS position, invoice_no, "timestamp" FROM o WHERE position <= 1000000"""
+
+SPLIT_BASE_INCREMENT_SQL = """
+WITH d AS (SELECT DISTINCT customer_id, gender, age, payment_method, payment_amount, shopping_mall, "timestamp", customer_name
+           FROM card_payments
+           WHERE regexp_full_match("timestamp", '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+             AND try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') IS NOT NULL),
+o AS (SELECT *, row_number() OVER (ORDER BY strptime("timestamp", '%Y-%m-%d %H:%M:%S'), customer_id NULLS FIRST,
+        gender NULLS FIRST, age NULLS FIRST, payment_method NULLS FIRST, payment_amount NULLS FIRST,
+        shopping_mall NULLS FIRST, "timestamp" NULLS FIRST, customer_name NULLS FIRST) AS position,
+        count(*) OVER () AS n FROM d)
+SELECT customer_id, gender, age, payment_method, payment_amount, shopping_mall, "timestamp", customer_name,
+       CASE WHEN position <= floor(0.9 * n) THEN 'base' ELSE 'increment' END AS part FROM o"""

@@ -200,3 +200,56 @@ def check_join_fanout(spark: SparkSession, root: str) -> DataFrame:
 
 def infer_int_ok(col: str):
     return matches(col, INT_PATTERN) & F.col(col).try_cast("int").isNotNull()
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------------------
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in INPUT_TABLES)
+
+DISTINCT_CUSTOMER_COUNTS_SQL = """
+SELECT (SELECT count(DISTINCT customer_id) FROM invoice_lines) AS invoice_customers,
+       (SELECT count(DISTINCT customer_id) FROM card_payments) AS card_customers,
+       (SELECT count(DISTINCT customer_id) FROM (SELECT customer_id FROM invoice_lines
+                                                  UNION ALL SELECT customer_id FROM card_payments)) AS all_customers"""
+
+COUNT_DUPLICATED_KEYS_SQL = """
+WITH i AS (SELECT invoice_no, count(*) AS n FROM invoice_lines GROUP BY ALL HAVING count(*) > 1),
+c AS (SELECT customer_id, shopping_mall, "timestamp", count(*) AS n FROM card_payments GROUP BY ALL HAVING count(*) > 1)
+SELECT 'invoices' AS feed, count(*) AS duplicated_keys, coalesce(sum(n - 1), 0)::BIGINT AS duplicate_rows FROM i
+UNION ALL
+SELECT 'cards', count(*), coalesce(sum(n - 1), 0)::BIGINT FROM c"""
+
+CHECK_FOREIGN_KEYS_SQL = """
+WITH o AS (
+  SELECT 'invoice_mall' AS relation, shopping_mall AS v FROM invoice_lines
+    WHERE shopping_mall IS NOT NULL AND shopping_mall NOT IN (SELECT shopping_mall FROM mall_directory)
+  UNION ALL SELECT 'card_mall', shopping_mall FROM card_payments
+    WHERE shopping_mall IS NOT NULL AND shopping_mall NOT IN (SELECT shopping_mall FROM mall_directory)
+  UNION ALL SELECT 'invoice_district', district FROM invoice_lines
+    WHERE district IS NOT NULL AND district NOT IN (SELECT district FROM district_points)
+  UNION ALL SELECT 'invoice_coupon', coupon_id FROM invoice_lines
+    WHERE coupon_id IS NOT NULL AND coupon_id NOT IN (SELECT coupon_id::VARCHAR FROM coupon_rates)),
+r AS (SELECT * FROM (VALUES ('invoice_mall'), ('card_mall'), ('invoice_district'), ('invoice_coupon')) t(relation))
+SELECT r.relation, count(o.v) AS orphan_rows, count(DISTINCT o.v) AS orphan_values
+FROM r LEFT JOIN o USING (relation) GROUP BY 1"""
+
+CHECK_CONSTRAINTS_SQL = """
+SELECT 'not_null_customer_id' AS rule, count(*) FILTER (WHERE customer_id IS NULL) AS violations FROM customer_history
+UNION ALL SELECT 'not_null_customer_src_id', count(*) FILTER (WHERE customer_src_id IS NULL) FROM customer_history
+UNION ALL SELECT 'not_null_customer_name', count(*) FILTER (WHERE customer_name IS NULL) FROM customer_history
+UNION ALL SELECT 'not_null_customer_gender', count(*) FILTER (WHERE customer_gender IS NULL) FROM customer_history
+UNION ALL SELECT 'not_null_customer_age', count(*) FILTER (WHERE customer_age IS NULL) FROM customer_history
+UNION ALL SELECT 'not_null_start_dt', count(*) FILTER (WHERE start_dt IS NULL) FROM customer_history
+UNION ALL SELECT 'not_null_end_dt', count(*) FILTER (WHERE end_dt IS NULL) FROM customer_history
+UNION ALL SELECT 'not_null_is_active', count(*) FILTER (WHERE is_active IS NULL) FROM customer_history
+UNION ALL SELECT 'not_null_insert_dt', count(*) FILTER (WHERE insert_dt IS NULL) FROM customer_history
+UNION ALL SELECT 'not_null_source_system', count(*) FILTER (WHERE source_system IS NULL) FROM customer_history
+UNION ALL SELECT 'not_null_source_entity', count(*) FILTER (WHERE source_entity IS NULL) FROM customer_history
+UNION ALL SELECT 'len_customer_name', count(*) FILTER (WHERE length(customer_name) > 100) FROM customer_history
+UNION ALL SELECT 'len_customer_gender', count(*) FILTER (WHERE length(customer_gender) > 10) FROM customer_history
+UNION ALL SELECT 'len_is_active', count(*) FILTER (WHERE length(is_active) > 1) FROM customer_history
+UNION ALL SELECT 'value_is_active', count(*) FILTER (WHERE is_active NOT IN ('Y', 'N')) FROM customer_history
+UNION ALL SELECT 'end_before_start', count(*) FILTER (WHERE end_dt < start_dt) FROM customer_history
+UNION ALL SELECT 'pk_customer_id_start_dt', count(*) FROM (SELECT customer_id, start_dt FROM customer_history
+                                                             GROUP BY ALL HAVING count(*) > 1)
+UNION ALL SELECT 'one_active_per_customer', count(*) FROM (SELECT customer_id FROM customer_history WHERE is_active = 'Y'
+                                                             GROUP BY ALL HAVING count(*) > 1)"""

@@ -192,3 +192,57 @@ class Warehouse:
             self.sales, self.customer_versions, self.dim_customers, self.dim_stores, self.dim_coupons,
             self.dim_categories, self.dim_payment_methods,
         )
+
+
+# Reference SQL (DuckDB) for the staged and valid feed rows, shared by the reference queries of
+# the jobs built on them. Tables are registered as views under their names.
+STAGED_INVOICES_SQL = """
+staged_invoices AS (
+  SELECT invoice_no, customer_id, category, payment_method, coupon_id, discount, quantity, price, costs, revenue,
+         "timestamp", shopping_mall, district, lat, long, company_name, customer_rating, discount_size,
+         min(delivery_id)::INT AS batch_id, min(delivered_at) AS refresh_dt
+  FROM invoice_lines GROUP BY ALL)"""
+
+CHECKED_INVOICES_SQL = STAGED_INVOICES_SQL + """,
+checked_invoices AS (
+  SELECT *, CASE
+    WHEN invoice_no IS NULL THEN 'invoice_no'
+    WHEN customer_id IS NULL THEN 'customer_id'
+    WHEN shopping_mall IS NULL THEN 'shopping_mall'
+    WHEN NOT coalesce(regexp_full_match("timestamp", '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                      AND try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') IS NOT NULL, false) THEN 'timestamp'
+    WHEN NOT coalesce(regexp_full_match(quantity, '[0-9]+') AND length(ltrim(quantity, '0')) <= 5
+                      AND try_cast(quantity AS INT) BETWEEN 1 AND 32767, false) THEN 'quantity'
+    WHEN NOT coalesce(regexp_full_match(price, '[0-9]+([.][0-9]{1,2})?'), false) THEN 'price'
+    WHEN NOT coalesce(regexp_full_match(discount, '[0-9]+([.][0-9]{1,2})?'), false) THEN 'discount'
+    WHEN NOT coalesce(regexp_full_match(costs, '[0-9]+([.][0-9]{1,2})?'), false) THEN 'costs'
+    WHEN NOT coalesce(regexp_full_match(revenue, '-?[0-9]+([.][0-9]{1,2})?'), false) THEN 'revenue'
+    WHEN NOT (lat IS NULL OR regexp_full_match(lat, '-?[0-9]+([.][0-9]+)?'))
+      OR NOT (long IS NULL OR regexp_full_match(long, '-?[0-9]+([.][0-9]+)?')) THEN 'lat'
+  END AS reason
+  FROM staged_invoices),
+valid_invoices AS (
+  SELECT *, strptime("timestamp", '%Y-%m-%d %H:%M:%S') AS event_dt, quantity::SMALLINT AS qty,
+         price::DECIMAL(18,2) AS price_d, discount::DECIMAL(18,2) AS discount_d, costs::DECIMAL(18,2) AS costs_d,
+         revenue::DECIMAL(18,2) AS revenue_d
+  FROM checked_invoices WHERE reason IS NULL)"""
+
+STAGED_CARDS_SQL = """
+staged_cards AS (
+  SELECT customer_id, gender, age, payment_method, payment_amount, shopping_mall, "timestamp", customer_name,
+         min(delivery_id)::INT AS batch_id, min(delivered_at) AS refresh_dt
+  FROM card_payments GROUP BY ALL)"""
+
+CHECKED_CARDS_SQL = STAGED_CARDS_SQL + """,
+checked_cards AS (
+  SELECT *, CASE
+    WHEN customer_id IS NULL THEN 'customer_id'
+    WHEN shopping_mall IS NULL THEN 'shopping_mall'
+    WHEN NOT coalesce(regexp_full_match("timestamp", '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                      AND try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') IS NOT NULL, false) THEN 'timestamp'
+    WHEN NOT coalesce(regexp_full_match(payment_amount, '[0-9]+([.][0-9]{1,2})?'), false) THEN 'payment_amount'
+  END AS reason
+  FROM staged_cards),
+valid_cards AS (
+  SELECT *, strptime("timestamp", '%Y-%m-%d %H:%M:%S') AS event_dt, payment_amount::DECIMAL(18,2) AS amount_d
+  FROM checked_cards WHERE reason IS NULL)"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bazaar import schemas as S
 from bazaar.operators.ranking import top_k_per_group
-from bazaar.plans.replay import Warehouse
+from bazaar.plans.replay import CHECKED_CARDS_SQL, CHECKED_INVOICES_SQL, Warehouse
 from bazaar.session import scratch_dir
 
 
@@ -167,3 +167,82 @@ def approx_price_quantiles_by_category(spark: SparkSession, root: str) -> DataFr
         F.count(F.lit(1)).alias("rows"), F.percentile_approx("price", [0.5, 0.9], 10000).alias("q")
     )
     return g.select("category", "rows", F.col("q")[0].cast(S.MONEY).alias("p50"), F.col("q")[1].cast(S.MONEY).alias("p90"))
+
+
+# ---- reference SQL (DuckDB) ---------------------------------------------------------------------
+
+
+DAILY_STORE_SALES_SQL = "WITH" + CHECKED_INVOICES_SQL + """
+SELECT event_dt::DATE AS sale_date, shopping_mall, count(*) AS sales, sum(qty)::BIGINT AS quantity,
+       sum(price_d * qty)::DECIMAL(38,2) AS gross, sum(discount_d)::DECIMAL(38,2) AS discount,
+       sum(revenue_d)::DECIMAL(38,2) AS revenue
+FROM valid_invoices GROUP BY 1, 2"""
+
+COUPON_DISCOUNT_SUMMARY_SQL = "WITH" + CHECKED_INVOICES_SQL + """
+SELECT coalesce(coupon_id, 'n.a.') AS coupon_id, coalesce(discount_size, 'n.a.') AS discount_size, count(*) AS sales,
+       sum(price_d * qty)::DECIMAL(38,2) AS gross, sum(discount_d)::DECIMAL(38,2) AS discount,
+       CASE WHEN sum(price_d * qty) <> 0 THEN sum(discount_d)::DOUBLE / sum(price_d * qty)::DOUBLE END AS effective_rate
+FROM valid_invoices GROUP BY 1, 2"""
+
+PAYMENT_MIX_BY_MALL_SQL = "WITH" + CHECKED_INVOICES_SQL + """
+SELECT shopping_mall, coalesce(payment_method, 'n.a.') AS payment_method, count(*) AS sales,
+       count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY shopping_mall)::DOUBLE AS share
+FROM valid_invoices GROUP BY 1, 2"""
+
+TOP_CUSTOMERS_BY_MALL_SQL = "WITH" + CHECKED_INVOICES_SQL + """,
+g AS (SELECT shopping_mall, customer_id, sum(price_d * qty)::DECIMAL(38,2) AS gross, count(*) AS sales
+      FROM valid_invoices WHERE customer_id <> 'C000000' GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY shopping_mall ORDER BY gross DESC, customer_id ASC) AS position FROM g)
+SELECT shopping_mall, position::INT AS position, customer_id, gross, sales FROM r WHERE position <= 10"""
+
+RECONCILE_CARD_INVOICE_SQL = "WITH" + CHECKED_INVOICES_SQL + "," + CHECKED_CARDS_SQL + """,
+m AS (SELECT customer_id, shopping_mall, event_dt, count(*) AS matches, min(invoice_no) AS invoice_no
+      FROM valid_invoices GROUP BY 1, 2, 3),
+n AS (SELECT v.customer_id, v.shopping_mall, v.event_dt, v.invoice_no, v.price_d * v.qty - v.discount_d AS net
+      FROM valid_invoices v JOIN m USING (customer_id, shopping_mall, event_dt) WHERE v.invoice_no = m.invoice_no)
+SELECT c.customer_id, c.shopping_mall, c.event_dt, c.amount_d AS payment_amount, coalesce(m.matches, 0)::BIGINT AS matches,
+       m.invoice_no, CASE WHEN m.invoice_no IS NOT NULL THEN c.amount_d = (SELECT min(net) FROM n
+         WHERE n.customer_id = c.customer_id AND n.shopping_mall = c.shopping_mall AND n.event_dt = c.event_dt) END AS amount_ok
+FROM valid_cards c LEFT JOIN m USING (customer_id, shopping_mall, event_dt)"""
+
+LATE_ROWS_PER_DELIVERY_SQL = "WITH" + CHECKED_INVOICES_SQL + "," + CHECKED_CARDS_SQL + """,
+r AS (SELECT 'invoices' AS feed, batch_id, event_dt FROM valid_invoices
+      UNION ALL SELECT 'cards', batch_id, event_dt FROM valid_cards),
+p AS (SELECT feed, batch_id, count(*) AS rows, min(event_dt) AS min_event, max(event_dt) AS max_event FROM r GROUP BY 1, 2),
+w AS (SELECT p.*, (SELECT max(q.max_event) FROM p q WHERE q.feed = p.feed AND q.batch_id < p.batch_id) AS watermark FROM p)
+SELECT w.feed, w.batch_id, w.rows, (SELECT count(*) FROM r WHERE r.feed = w.feed AND r.batch_id = w.batch_id
+       AND r.event_dt < w.watermark) AS late_rows, w.min_event, w.max_event FROM w"""
+
+LATEST_INVOICES_SQL = "WITH" + CHECKED_INVOICES_SQL + """,
+o AS (SELECT *, row_number() OVER (ORDER BY event_dt DESC, invoice_no ASC, customer_id ASC NULLS FIRST,
+        category ASC NULLS FIRST, payment_method ASC NULLS FIRST, coupon_id ASC NULLS FIRST, discount ASC NULLS FIRST,
+        quantity ASC NULLS FIRST, price ASC NULLS FIRST, costs ASC NULLS FIRST, revenue ASC NULLS FIRST,
+        "timestamp" ASC NULLS FIRST, shopping_mall ASC NULLS FIRST, district ASC NULLS FIRST, lat ASC NULLS FIRST,
+        long ASC NULLS FIRST, company_name ASC NULLS FIRST, customer_rating ASC NULLS FIRST,
+        discount_size ASC NULLS FIRST) AS position FROM valid_invoices)
+SELECT position::INT AS position, invoice_no, event_dt, shopping_mall, price FROM o WHERE position <= 100"""
+
+# Store company per invoice-side mall: the lowest attribute tuple of the mall's first delivery.
+SALES_BY_QUARTER_COMPANY_CATEGORY_SQL = "WITH" + CHECKED_INVOICES_SQL + """,
+t AS (SELECT shopping_mall, coalesce(company_name, 'n.a.') AS company, row_number() OVER (PARTITION BY shopping_mall
+        ORDER BY batch_id, coalesce(district, 'n.a.'), coalesce(company_name, 'n.a.'),
+        coalesce(lat::DECIMAL(18,15), -1), coalesce(long::DECIMAL(18,15), -1)) AS rn FROM valid_invoices),
+store AS (SELECT shopping_mall, company FROM t WHERE rn = 1)
+SELECT year(event_dt)::INT AS year, quarter(event_dt)::INT AS quarter, s.company AS company_name,
+       coalesce(v.category, 'n.a.') AS category_name, sum(qty)::BIGINT AS quantity,
+       sum((price_d * qty)::DECIMAL(18,2))::DECIMAL(38,2) AS gross_amount, sum(revenue_d)::DECIMAL(38,2) AS revenue
+FROM valid_invoices v JOIN store s USING (shopping_mall) GROUP BY 1, 2, 3, 4"""
+
+SALES_BY_HOUR_AND_WEEKDAY_SQL = "WITH" + CHECKED_INVOICES_SQL + "," + CHECKED_CARDS_SQL + """,
+r AS (SELECT 'SRC_INVOICES' AS origin_system, event_dt, (price_d * qty)::DECIMAL(18,2) AS pay FROM valid_invoices
+      UNION ALL SELECT 'SRC_CUSTOMERS_CC', event_dt, amount_d FROM valid_cards)
+SELECT origin_system, isodow(event_dt)::INT AS day_of_week, hour(event_dt)::INT AS hour, count(*) AS sales,
+       sum(pay)::DECIMAL(38,2) AS payment_total FROM r GROUP BY 1, 2, 3"""
+
+HALFYEAR_PARTITION_COUNTS_SQL = "WITH" + CHECKED_INVOICES_SQL + "," + CHECKED_CARDS_SQL + """,
+r AS (SELECT 'SRC_INVOICES' AS origin_system, event_dt, (price_d * qty)::DECIMAL(18,2) AS pay FROM valid_invoices
+      UNION ALL SELECT 'SRC_CUSTOMERS_CC', event_dt, amount_d FROM valid_cards)
+SELECT printf('%d_%02d', year(event_dt), CASE WHEN month(event_dt) <= 6 THEN 1 ELSE 7 END) AS half_year, count(*) AS rows,
+       count(*) FILTER (WHERE origin_system = 'SRC_INVOICES') AS invoice_rows,
+       sum(pay) FILTER (WHERE origin_system = 'SRC_INVOICES')::DECIMAL(38,2) AS payment_total
+FROM r GROUP BY 1"""
