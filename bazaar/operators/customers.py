@@ -162,7 +162,7 @@ def customer_versions(history: DataFrame, candidates: DataFrame, columnwise: boo
     folded = per_key.withColumn("state", F.aggregate("cands", init, _fold(columnwise, lag_days)))
     events = folded.select(*KEY, "source_entity", "key_id", F.posexplode("state.events").alias("pos", "ev")).select(
         *KEY, "source_entity", "key_id", "pos", "ev.*"
-    )
+    ).checkpoint(eager=True)
 
     # Group events: an opened version followed by the in-place updates made to it.
     by_pos = Window.partitionBy(*KEY).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)

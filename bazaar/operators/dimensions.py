@@ -25,7 +25,14 @@ def _seed(spark, ddl, row, existing):
     return existing if existing is not None else literal_rows(spark, ddl, [row])
 
 
-def _append(existing: DataFrame, new: DataFrame, surr: str, order: list[str]) -> DataFrame:
+def _append(existing: DataFrame, new: DataFrame, surr: str, order: list[str], fresh_dense: bool = False) -> DataFrame:
+    """New rows with surrogates continuing after the dimension's largest one, in ``order``.
+
+    ``fresh_dense`` says the dimension holds only its unknown member and the single order column is
+    already a dense 1..n id (normalized ids are); the surrogate then equals it with no ranking pass.
+    """
+    if fresh_dense:
+        return new.withColumn(surr, F.col(order[0]).cast("bigint"))
     return assign_dense_ids(new, order, surr, next_id_base(existing, surr))
 
 
@@ -41,7 +48,7 @@ def load_dim_categories(spark: SparkSession, categories: DataFrame, existing: Da
         "category_name", F.col("f.insert_dt").alias("insert_dt"), F.col("f.insert_dt").alias("update_dt"),
         F.lit(S.NORMALIZED_SYSTEM).alias("source_system"), F.lit("CE_CATEGORIES").alias("source_entity"),
     )
-    added = _append(dim, new, "category_surr_id", ["_order"]).drop("_order")
+    added = _append(dim, new, "category_surr_id", ["_order"], fresh_dense=existing is None).drop("_order")
     return dim.unionByName(added), added
 
 
@@ -64,7 +71,7 @@ def load_dim_payment_methods(spark, payment_methods: DataFrame, existing: DataFr
         F.lit(S.NORMALIZED_SYSTEM).alias("source_system"), F.lit("CE_PAYMENT_METHODS").alias("source_entity"),
     )
     new = src.join(dim.select("payment_method_src_id"), "payment_method_src_id", "left_anti")
-    added = _append(dim, new, "payment_method_surr_id", ["_order"]).drop("_order")
+    added = _append(dim, new, "payment_method_surr_id", ["_order"], fresh_dense=existing is None).drop("_order")
     return dim.unionByName(added), added
 
 
@@ -77,6 +84,7 @@ STORE_DIM_DDL = (
 
 def load_dim_stores(spark, stores: DataFrame, companies: DataFrame, districts: DataFrame, existing: DataFrame | None = None):
     """Stores flattened with company and district names (n.a. when the parent is unknown); insert only."""
+    fresh = existing is None
     if existing is None:
         existing = literal_rows(
             spark, STORE_DIM_DDL,
@@ -98,7 +106,7 @@ def load_dim_stores(spark, stores: DataFrame, companies: DataFrame, districts: D
         )
     )
     new = src.join(existing.select("store_src_id"), "store_src_id", "left_anti")
-    added = _append(existing, new, "store_surr_id", ["_order"]).drop("_order")
+    added = _append(existing, new, "store_surr_id", ["_order"], fresh_dense=fresh).drop("_order")
     return existing.unionByName(added), added
 
 
@@ -124,7 +132,7 @@ def upsert_dim_coupons(spark, coupons: DataFrame, existing: DataFrame | None, ru
         F.col("_ins").alias("update_dt"), F.lit(S.NORMALIZED_SYSTEM).alias("source_system"),
         F.lit("CE_COUPONS").alias("source_entity"),
     )
-    added = _append(dim, new, "coupon_surr_id", ["_order"]).drop("_order")
+    added = _append(dim, new, "coupon_surr_id", ["_order"], fresh_dense=existing is None).drop("_order")
     return kept.unionByName(added), added
 
 

@@ -53,8 +53,11 @@ def sale_rows(valid_invoices: DataFrame, valid_cards: DataFrame) -> DataFrame:
 
 
 def key_sales(rows: DataFrame, base: int = 0) -> DataFrame:
-    """Assign ``sale_id`` in (batch, origin, sale time, raw row) order, continuing after ``base``."""
-    return assign_dense_ids(rows, [S.BATCH_ID, "origin_system", "event_dt", "raw_key"], "sale_id", base)
+    """Assign ``sale_id`` per (batch, origin) in a repeatable order of the raw row, continuing after
+    ``base``. A 64-bit hash of the row leads the order so that ranges split evenly and most
+    comparisons are of one long; the row text only breaks hash ties."""
+    ordered = rows.withColumn("_h", F.xxhash64("raw_key"))
+    return assign_dense_ids(ordered, [S.BATCH_ID, "origin_system", "_h", "raw_key"], "sale_id", base).drop("_h")
 
 
 def resolve_entity_ids(sales: DataFrame, stores, coupons, categories, payment_methods, customer_ids) -> DataFrame:
