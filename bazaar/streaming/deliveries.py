@@ -40,14 +40,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def _stage_batch(spark: SparkSession, batch: DataFrame, cols: list[str], staging_dir: str) -> DataFrame:
     """Rows of this micro-batch not staged by an earlier delivery, stamped with their delivery."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     if _exists(spark, staging_dir):
         first = batch.agg(F.min(S.DELIVERY_ID)).first()[0]
         staged = spark.read.parquet(staging_dir).filter(F.col(S.BATCH_ID) < first)
         new = ST.stage_delivery(staged, batch, cols)
     else:
         new = ST.stage_all(batch, cols)
-    new.write.mode("overwrite").partitionBy(S.BATCH_ID).parquet(staging_dir)
+    new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(S.BATCH_ID).parquet(staging_dir)
     return new
 
 
@@ -79,7 +78,7 @@ def run_window_totals_stream(spark: SparkSession, landing_dir: str, staging_dir:
         partial = valid.groupBy(S.BATCH_ID, "shopping_mall", window_start("event_dt").alias("window_start")).agg(
             F.count(F.lit(1)).alias("sales"), F.sum(F.col("price") * F.col("quantity")).cast(S.SUM_MONEY).alias("gross")
         )
-        partial.write.mode("overwrite").partitionBy(S.BATCH_ID).parquet(partials_dir)
+        partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(S.BATCH_ID).parquet(partials_dir)
 
     q = (delivery_stream(spark, landing_dir, S.INVOICE_COLUMNS).writeStream.foreachBatch(each)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
