@@ -29,13 +29,14 @@ def strict_timestamp(c) -> Column:
     """
     c = _col(c)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, TS_PATTERN, i).cast("int")
+    def part(pos: int, length: int) -> Column:
+        # Fixed offsets of the fields once the whole pattern has matched.
+        return F.substring(c, pos, length).cast("int")
 
-    ok = matches(c, TS_PATTERN) & (part(6) < 60)
+    sec = part(18, 2)
     return F.when(
-        ok,
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
+        matches(c, TS_PATTERN) & (sec < 60),
+        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), sec),
     )
 
 

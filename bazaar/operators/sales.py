@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar import schemas as S
-from bazaar.operators.keys import assign_dense_ids
+from bazaar.operators.joins import bounded_broadcast
+from bazaar.operators.keys import assign_hashed_ids
 
 SALE_COLUMNS = [
     "sale_id", "origin_system", "sale_src_id", "event_dt", "customer_src_id", "store_name", "coupon_src_id",
@@ -53,18 +54,17 @@ def sale_rows(valid_invoices: DataFrame, valid_cards: DataFrame) -> DataFrame:
 
 
 def key_sales(rows: DataFrame, base: int = 0) -> DataFrame:
-    """Assign ``sale_id`` per (batch, origin) in a repeatable order of the raw row, continuing after
-    ``base``. A 64-bit hash of the row leads the order so that ranges split evenly and most
-    comparisons are of one long; the row text only breaks hash ties."""
-    ordered = rows.withColumn("_h", F.xxhash64("raw_key"))
-    return assign_dense_ids(ordered, [S.BATCH_ID, "origin_system", "_h", "raw_key"], "sale_id", base).drop("_h")
+    """Assign ``sale_id`` continuing after ``base``: by batch and origin, then a repeatable hash order
+    of the raw row (see ``keys.assign_hashed_ids``)."""
+    return assign_hashed_ids(rows, [S.BATCH_ID, "origin_system"], "raw_key", "sale_id", base)
 
 
 def resolve_entity_ids(sales: DataFrame, stores, coupons, categories, payment_methods, customer_ids) -> DataFrame:
     """Attach the five normalized ids by the row's own feed; a miss becomes -1.
 
-    ``customer_ids`` maps (customer_src_id, source_system) to the durable customer id. Entity tables
-    are small; adaptive execution broadcasts them from measured sizes and shuffles otherwise.
+    ``customer_ids`` maps (customer_src_id, source_system) to the durable customer id. Each lookup is
+    broadcast when a bounded count proves it small, so the sales side is not shuffled per join;
+    a larger lookup (customers grow with the data) is joined by shuffle instead.
     """
     cust_system = F.when(F.col("source_system") == S.INVOICE_SYSTEM, F.lit(S.INVOICE_SYSTEM)).otherwise(F.lit(S.WORK_SYSTEM))
     st = stores.select(F.col("store_src_id").alias("store_name"), "source_system", "store_id")
@@ -72,6 +72,7 @@ def resolve_entity_ids(sales: DataFrame, stores, coupons, categories, payment_me
     ct = categories.select(F.col("category_src_id").alias("category_name"), "category_id")
     pm = payment_methods.select(F.col("payment_method_src_id").alias("payment_method_name"), "source_system", "payment_method_id")
     cu = customer_ids.select(F.col("customer_src_id"), F.col("source_system").alias("customer_system"), "customer_id")
+    st, cp, ct, pm, cu = (bounded_broadcast(x) for x in (st, cp, ct, pm, cu))
     out = (
         sales.withColumn("customer_system", cust_system)
         .join(st, ["store_name", "source_system"], "left")

@@ -76,27 +76,27 @@ def default_nulls(spark: SparkSession, root: str) -> DataFrame:
 # ---- entities ------------------------------------------------------------------------------------
 
 def load_categories(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).categories
+    return Warehouse.of(spark, root).categories
 
 
 def load_companies(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).companies
+    return Warehouse.of(spark, root).companies
 
 
 def load_districts(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).districts
+    return Warehouse.of(spark, root).districts
 
 
 def load_coupons(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).coupons
+    return Warehouse.of(spark, root).coupons
 
 
 def load_payment_methods(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).payment_methods
+    return Warehouse.of(spark, root).payment_methods
 
 
 def load_stores(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).stores.select(
+    return Warehouse.of(spark, root).stores.select(
         "store_id", "store_src_id", "district_id", "company_id", "store_name", "store_location_lat",
         "store_location_long", "insert_dt", "source_system",
     )
@@ -104,14 +104,14 @@ def load_stores(spark: SparkSession, root: str) -> DataFrame:
 
 def load_returning_inserted(spark: SparkSession, root: str) -> DataFrame:
     """Companies each delivery's load added, tagged with that delivery."""
-    added = Warehouse(spark, root).companies_load[1]
+    added = Warehouse.of(spark, root).companies_load[1]
     return added.select(F.col("first_batch").cast("int").alias(S.BATCH_ID), "company_id", "company_src_id", "company_name")
 
 
 def load_returning_skipped(spark: SparkSession, root: str) -> DataFrame:
     """Per delivery run, the category entity rows the dimension load skipped: names loaded by an
     earlier run, and the unknown member, whose name the fresh dimension already holds."""
-    w = Warehouse(spark, root)
+    w = Warehouse.of(spark, root)
     last = w.invoice_feed.agg(F.max(S.DELIVERY_ID).alias("m")).first()["m"] or 0
     added = w.categories_load[1].select("category_id", "category_name", "first_batch")
     unknown = w.categories.filter(F.col("category_id") == S.UNKNOWN_ID).select(
@@ -130,11 +130,11 @@ def refresh_work_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_customer_versions(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).customer_history.table()
+    return Warehouse.of(spark, root).customer_history.table()
 
 
 def load_customer_versions_columnwise(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).customer_history_columnwise.table()
+    return Warehouse.of(spark, root).customer_history_columnwise.table()
 
 
 def _work_tuples(w: Warehouse) -> DataFrame:
@@ -227,12 +227,12 @@ def versions_started_in_month(spark: SparkSession, root: str, pattern: str = "20
 
 def rebuild_sales_full(spark: SparkSession, root: str) -> DataFrame:
     """Sales rebuilt from every valid staged row of both feeds, marks ignored."""
-    return Warehouse(spark, root).sales.select(*SL.SALE_COLUMNS)
+    return Warehouse.of(spark, root).sales.select(*SL.SALE_COLUMNS)
 
 
 def load_sales_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Sales appended by incremental loads of every delivery: valid staged rows past the starting marks."""
-    w = Warehouse(spark, root)
+    w = Warehouse.of(spark, root)
     return SL.pending_rows(w.sales, w.marks).select(*SL.SALE_COLUMNS)
 
 
@@ -256,7 +256,7 @@ def advance_load_marks(spark: SparkSession, root: str) -> DataFrame:
 
 def lookup_current_version(spark: SparkSession, root: str) -> DataFrame:
     """Each sale with its customer's version active at load time (after all deliveries)."""
-    w = Warehouse(spark, root)
+    w = Warehouse.of(spark, root)
     v = w.customer_versions.filter(F.col("is_active") == "Y")
     cur = v.groupBy("customer_src_id", "source_system").agg(F.max(F.struct("start_dt", "customer_id")).alias("a"))
     side = F.when(F.col("origin_system") == S.INVOICE_ORIGIN, F.lit(S.INVOICE_SYSTEM)).otherwise(F.lit(S.WORK_SYSTEM))
@@ -271,7 +271,7 @@ def lookup_current_version(spark: SparkSession, root: str) -> DataFrame:
 
 def trace_customer(spark: SparkSession, root: str, code: str | None = None) -> DataFrame:
     """Rows of one customer code in each layer: staging, versions and sales."""
-    w = Warehouse(spark, root)
+    w = Warehouse.of(spark, root)
     if code is None:
         top = (
             w.card_feed.filter(F.col("customer_id").isNotNull() & (F.col("customer_id") != "C000000"))
@@ -294,26 +294,26 @@ def trace_customer(spark: SparkSession, root: str, code: str | None = None) -> D
 # ---- mart -----------------------------------------------------------------------------------------
 
 def load_dim_categories(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dim_categories
+    return Warehouse.of(spark, root).dim_categories
 
 
 def load_dim_payment_methods(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dim_payment_methods
+    return Warehouse.of(spark, root).dim_payment_methods
 
 
 def load_dim_stores(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dim_stores.select(
+    return Warehouse.of(spark, root).dim_stores.select(
         "store_surr_id", "store_src_id", "store_name", "store_location_lat", "store_location_long", "store_company_id",
         "store_company_name", "store_district_id", "store_district_name", "insert_dt", "source_system",
     )
 
 
 def upsert_dim_coupons(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dim_coupons
+    return Warehouse.of(spark, root).dim_coupons
 
 
 def load_dim_customers(spark: SparkSession, root: str) -> DataFrame:
-    return Warehouse(spark, root).dim_customers.select(*D.CUSTOMER_DIM_COLUMNS)
+    return Warehouse.of(spark, root).dim_customers.select(*D.CUSTOMER_DIM_COLUMNS)
 
 
 FACT_REPORT_COLUMNS = [
@@ -325,7 +325,7 @@ FACT_REPORT_COLUMNS = [
 
 def load_sales_fact(spark: SparkSession, root: str) -> DataFrame:
     """The fact, one row per sale, described by the sale's texts and its customer version's start."""
-    f = Warehouse(spark, root).fact
+    f = Warehouse.of(spark, root).fact
     return f.select(
         F.col("business_sale_src_id").alias("sale_src_id"), "origin_system", "event_dt", "event_minutes", "store_name",
         "coupon_src_id", "category_name", "payment_method_name", "customer_src_id",
@@ -337,7 +337,7 @@ def load_sales_fact(spark: SparkSession, root: str) -> DataFrame:
 def pending_change_counts(spark: SparkSession, root: str) -> DataFrame:
     """Dry run per delivery: rows staging would add for each feed and customer versions the history
     load would open (in-place same-day updates count 0). Nothing is written."""
-    w = Warehouse(spark, root)
+    w = Warehouse.of(spark, root)
     last = w.invoice_feed.select(S.DELIVERY_ID).unionByName(w.card_feed.select(S.DELIVERY_ID)).agg(F.max(S.DELIVERY_ID)).first()[0] or 0
     runs = spark.range(1, int(last) + 1).select(F.col("id").cast("int").alias(S.BATCH_ID))
     inv = w.staged_invoices.groupBy(S.BATCH_ID).agg(F.count(F.lit(1)).alias("invoice_rows"))

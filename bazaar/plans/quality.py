@@ -119,7 +119,7 @@ def audit_duplicates_of(w: Warehouse) -> DataFrame:
 
 def audit_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Duplicated keys in the fourteen warehouse tables after loading every delivery."""
-    return audit_duplicates_of(Warehouse(spark, root))
+    return audit_duplicates_of(Warehouse.of(spark, root))
 
 
 def audit_data_loss_of(w: Warehouse) -> DataFrame:
@@ -178,12 +178,12 @@ def audit_data_loss_of(w: Warehouse) -> DataFrame:
 
 def audit_data_loss(spark: SparkSession, root: str) -> DataFrame:
     """Expected rows from staging versus actual rows, per warehouse table; the shortfall is lost."""
-    return audit_data_loss_of(Warehouse(spark, root))
+    return audit_data_loss_of(Warehouse.of(spark, root))
 
 
 def audit_status(spark: SparkSession, root: str) -> DataFrame:
     """Each registered audit Green when its counts sum to zero, else Red."""
-    w = Warehouse(spark, root)
+    w = Warehouse.of(spark, root)
     unq = audit_duplicates_of(w).agg(F.sum("duplicate_keys").alias("total")).select(F.lit("unq_tests").alias("test_name"), "total")
     lost = audit_data_loss_of(w).agg(F.sum("lost_rows").alias("total")).select(F.lit("lost_data_tests").alias("test_name"), "total")
     totals = unq.unionByName(lost).withColumn("total", F.coalesce(F.col("total"), F.lit(0)).cast("bigint"))
@@ -192,7 +192,7 @@ def audit_status(spark: SparkSession, root: str) -> DataFrame:
 
 def check_join_fanout(spark: SparkSession, root: str) -> DataFrame:
     """Sales rows, rows after the star join, and distinct sales after it: all equal when no key matches twice."""
-    w = Warehouse(spark, root)
+    w = Warehouse.of(spark, root)
     s = w.sales.agg(F.count(F.lit(1)).alias("sales_rows")).withColumn("_k", F.lit(1))
     f = w.fact.agg(F.count(F.lit(1)).alias("joined_rows"), F.count_distinct("sale_surr_id").alias("distinct_sales")).withColumn("_k", F.lit(1))
     return s.join(f, "_k").select("sales_rows", "joined_rows", "distinct_sales")

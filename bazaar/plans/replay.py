@@ -22,21 +22,56 @@ from bazaar.operators import facts as FT
 from bazaar.operators import sales as SL
 from bazaar.operators import staging as ST
 from bazaar.operators import validation as V
+from bazaar.session import scratch_dir
 from bazaar.sources import tables as T
 
 
+INPUT_TABLES = ["invoice_lines", "card_payments", "customer_history", "load_marks"]
+
+
+def input_signature(spark: SparkSession, root: str) -> tuple:
+    """Paths, sizes and modification times of the input files: changes whenever an input changes."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    sig = []
+    for t in INPUT_TABLES:
+        p = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{t}.parquet")
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            sig.append((t, None))
+            continue
+        it = fs.listFiles(p, True)
+        while it.hasNext():
+            st = it.next()
+            sig.append((str(st.getPath()), st.getLen(), st.getModificationTime()))
+    return tuple(sig)
+
+
 class Warehouse:
     """Lazily built layers of the warehouse for one set of feeds.
 
     ``materialize`` checkpoints the checked staging tables, which many layers read; single reports
-    leave it off so that Catalyst can prune and push filters into the scans.
+    leave it off so that Catalyst can prune and push filters into the scans. ``Warehouse.of`` returns
+    the session's replay of the same unchanged inputs, so jobs of one run load the warehouse once.
     """
 
+    _loaded: dict = {}
+
     def __init__(self, spark: SparkSession, root: str, materialize: bool = True):
         self.spark = spark
         self.root = root
         self.materialize = materialize
 
+    @classmethod
+    def of(cls, spark: SparkSession, root: str) -> "Warehouse":
+        key = (spark.sparkContext.applicationId, root.rstrip("/"))
+        sig = input_signature(spark, root)
+        hit = cls._loaded.get(key)
+        if hit is None or hit[0] != sig or hit[1].spark is not spark:
+            hit = (sig, cls(spark, root))
+            cls._loaded[key] = hit
+        return hit[1]
+
     # ---- inputs ---------------------------------------------------------------------------
     @cached_property
     def invoice_feed(self) -> DataFrame:
@@ -63,16 +98,22 @@ class Warehouse:
     def staged_cards(self) -> DataFrame:
         return ST.stage_all(self.card_feed, S.CARD_COLUMNS)
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if self.materialize else df
+    def _keep(self, df: DataFrame, name: str = "layer") -> DataFrame:
+        """Write a layer many later steps read as a Parquet table under the shared checkpoint folder
+        and read it back: this cuts the lineage, and later scans prune columns and push filters."""
+        if not self.materialize:
+            return df
+        path = scratch_dir(self.spark, f"replay-{name}")
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def checked_invoices(self) -> DataFrame:
-        return self._keep(V.check_rows(self.staged_invoices, V.invoice_checks()))
+        return self._keep(V.check_rows(self.staged_invoices, V.invoice_checks()), "checked_invoices")
 
     @cached_property
     def checked_cards(self) -> DataFrame:
-        return self._keep(V.check_rows(self.staged_cards, V.card_checks()))
+        return self._keep(V.check_rows(self.staged_cards, V.card_checks()), "checked_cards")
 
     @cached_property
     def valid_invoices(self) -> DataFrame:
@@ -107,29 +148,29 @@ class Warehouse:
     def stores_load(self):
         return E.load_stores(self.spark, self.valid_invoices, self.valid_cards, self.districts, self.companies)
 
-    @property
+    @cached_property
     def categories(self) -> DataFrame:
-        return self.categories_load[0]
+        return self._keep(self.categories_load[0], "categories")
 
-    @property
+    @cached_property
     def companies(self) -> DataFrame:
-        return self.companies_load[0]
+        return self._keep(self.companies_load[0], "companies")
 
-    @property
+    @cached_property
     def districts(self) -> DataFrame:
-        return self.districts_load[0]
+        return self._keep(self.districts_load[0], "districts")
 
-    @property
+    @cached_property
     def coupons(self) -> DataFrame:
-        return self.coupons_load[0]
+        return self._keep(self.coupons_load[0], "coupons")
 
-    @property
+    @cached_property
     def payment_methods(self) -> DataFrame:
-        return self.payment_methods_load[0]
+        return self._keep(self.payment_methods_load[0], "payment_methods")
 
-    @property
+    @cached_property
     def stores(self) -> DataFrame:
-        return self.stores_load[0]
+        return self._keep(self.stores_load[0], "stores")
 
     # ---- customers -----------------------------------------------------------------------------
     @cached_property
@@ -150,7 +191,7 @@ class Warehouse:
 
     @cached_property
     def customer_versions(self) -> DataFrame:
-        return self._keep(self.customer_history.versions)
+        return self._keep(self.customer_history.versions, "customer_versions")
 
     # ---- sales -----------------------------------------------------------------------------------
     @cached_property
@@ -164,23 +205,23 @@ class Warehouse:
     # ---- mart ---------------------------------------------------------------------------------------
     @cached_property
     def dim_categories(self) -> DataFrame:
-        return D.load_dim_categories(self.spark, self.categories)[0]
+        return self._keep(D.load_dim_categories(self.spark, self.categories)[0], "dim_categories")
 
     @cached_property
     def dim_payment_methods(self) -> DataFrame:
-        return D.load_dim_payment_methods(self.spark, self.payment_methods)[0]
+        return self._keep(D.load_dim_payment_methods(self.spark, self.payment_methods)[0], "dim_payment_methods")
 
     @cached_property
     def dim_stores(self) -> DataFrame:
-        return D.load_dim_stores(self.spark, self.stores, self.companies, self.districts)[0]
+        return self._keep(D.load_dim_stores(self.spark, self.stores, self.companies, self.districts)[0], "dim_stores")
 
     @cached_property
     def dim_coupons(self) -> DataFrame:
-        return D.upsert_dim_coupons(self.spark, self.coupons, None, None)[0]
+        return self._keep(D.upsert_dim_coupons(self.spark, self.coupons, None, None)[0], "dim_coupons")
 
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return D.mirror_dim_customers(self.spark, self.customer_versions)[0]
+        return self._keep(D.mirror_dim_customers(self.spark, self.customer_versions)[0], "dim_customers")
 
     @cached_property
     def calendar(self) -> DataFrame:

@@ -25,7 +25,7 @@ def _money_sum(c) -> F.Column:
 
 def sales_by_quarter_company_category(spark: SparkSession, root: str) -> DataFrame:
     """Invoice quantity, gross amount and revenue by year, quarter, company and category (star schema)."""
-    w = Warehouse(spark, root)
+    w = Warehouse.of(spark, root)
     f = w.fact.filter(F.col("origin_system") == S.INVOICE_ORIGIN)
     cal = w.calendar.select("event_dt", F.col("year_actual").alias("year"), "quarter")
     st = w.dim_stores.select("store_surr_id", F.col("store_company_name").alias("company_name"))
@@ -43,7 +43,7 @@ def sales_by_quarter_company_category(spark: SparkSession, root: str) -> DataFra
 
 def sales_by_hour_and_weekday(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows and payments by feed, ISO weekday and hour of day."""
-    f = Warehouse(spark, root).fact
+    f = Warehouse.of(spark, root).fact
     return f.groupBy(
         "origin_system", (F.weekday("event_dt") + 1).alias("day_of_week"),
         F.floor(F.col("event_minutes") / 60).cast("int").alias("hour"),
@@ -55,7 +55,7 @@ def halfyear_partition_counts(spark: SparkSession, root: str) -> DataFrame:
     from bazaar.operators.facts import write_fact
 
     path = scratch_dir(spark, "fct_sales_minutes")
-    write_fact(Warehouse(spark, root).fact, path, mode="overwrite")
+    write_fact(Warehouse.of(spark, root).fact, path, mode="overwrite")
     back = spark.read.parquet(path)
     inv = F.col("origin_system") == S.INVOICE_ORIGIN
     return back.groupBy("half_year").agg(
