@@ -90,7 +90,7 @@ def pending_rows(sales_rows: DataFrame, marks: DataFrame) -> DataFrame:
     """Rows whose ``refresh_dt`` is strictly after their feed's mark; a feed with no mark takes everything."""
     m = marks.select(F.col("src_table_name").alias("origin_system"), F.col("latest_load_ts").alias("_mark"))
     m = m.groupBy("origin_system").agg(F.max("_mark").alias("_mark"))
-    j = sales_rows.join(F.broadcast(m), "origin_system", "left")
+    j = sales_rows.join(bounded_broadcast(m), "origin_system", "left")
     return j.filter(F.col("_mark").isNull() | (F.col(S.REFRESH_DT) > F.col("_mark"))).drop("_mark")
 
 

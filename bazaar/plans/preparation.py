@@ -10,6 +10,7 @@ from bazaar import schemas as S
 from bazaar.functions.parsing import DECIMAL_PATTERN, INT_PATTERN, matches, strict_timestamp
 from bazaar.functions.text import csv_line, row_text
 from bazaar.operators import prepare as P
+from bazaar.operators.audits import fingerprint
 from bazaar.operators.keys import assign_dense_ids
 from bazaar.session import scratch_dir
 from bazaar.sources import csv_files as CSV
@@ -143,8 +144,8 @@ def export_feed_csv(spark: SparkSession, root: str, out_dir: str | None = None)
         src = df.select(*cols, F.col(S.DELIVERY_ID).cast("int").alias(S.DELIVERY_ID))
         CSV.csv_writer(src).partitionBy(S.DELIVERY_ID).csv(path)
         back = CSV.read_text_csv(spark, path, cols).withColumn(S.DELIVERY_ID, F.col(S.DELIVERY_ID).cast("int"))
-        diff = src.exceptAll(back).limit(1).count() + back.exceptAll(src).limit(1).count()
-        if diff:
+        both = [*cols, S.DELIVERY_ID]
+        if fingerprint(src, both) != fingerprint(back, both):
             raise ValueError(f"CSV read-back of {feed} differs from its source")
         lines.append(back.select(F.lit(feed).alias("feed"), S.DELIVERY_ID, csv_line(cols).alias("line")))
     return lines[0].unionByName(lines[1])

@@ -150,3 +150,13 @@ def test_columnwise_history_ignores_missing_names_and_backdates(spark):
         ("ANA", 28, d(2023, 1, 1), d(2024, 1, 6), "N"),
         ("n.a.", 29, d(2024, 1, 6), d(9999, 12, 31), "Y"),
     ]
+
+
+def test_fingerprint_ignores_order_but_not_null_versus_empty(spark):
+    from bazaar.operators.audits import fingerprint
+
+    a = spark.createDataFrame([("x", None), ("y", "1")], "a string, b string")
+    b = spark.createDataFrame([("y", "1"), ("x", None)], "a string, b string").repartition(3)
+    c = spark.createDataFrame([("x", ""), ("y", "1")], "a string, b string")
+    assert fingerprint(a, ["a", "b"]) == fingerprint(b, ["a", "b"])
+    assert fingerprint(a, ["a", "b"]) != fingerprint(c, ["a", "b"])
