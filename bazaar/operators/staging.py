@@ -41,3 +41,33 @@ def reload_from_delivery(feed: DataFrame, raw_cols: list[str], delivery_id: int)
         F.col(S.DELIVERED_AT).alias(S.REFRESH_DT),
         F.col(S.DELIVERY_ID).cast("int").alias(S.BATCH_ID),
     )
+
+
+SALE_DAY = "sale_day"
+MAX_DAYS = 5000
+
+
+def sale_day(col: str = "timestamp"):
+    """First ten characters of the raw sale-time text: equal raw rows have equal sale days."""
+    return F.substring(F.col(col), 1, 10)
+
+
+def with_sale_day(df: DataFrame) -> DataFrame:
+    return df.withColumn(SALE_DAY, sale_day())
+
+
+def history_that_can_match(staged: DataFrame, delivery: DataFrame, max_days: int = MAX_DAYS) -> DataFrame:
+    """Staged rows with a sale day present in the delivery (null with null): the only rows a delivery
+    row can equal. With staging stored sorted by ``sale_day`` the filter skips row groups by their
+    statistics. The day list is bounded by the calendar, not by the data; past ``max_days`` days
+    every staged row is kept."""
+    days = [r[0] for r in delivery.select(sale_day().alias("d")).distinct().limit(max_days + 1).collect()]
+    if len(days) > max_days:
+        return staged
+    if SALE_DAY not in staged.columns:
+        staged = with_sale_day(staged)
+    known = [d for d in days if d is not None]
+    cond = F.col(SALE_DAY).isin(known) if known else F.lit(False)
+    if len(known) < len(days):
+        cond = cond | F.col(SALE_DAY).isNull()
+    return staged.filter(cond)

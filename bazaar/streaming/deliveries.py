@@ -43,9 +43,10 @@ def _stage_batch(spark: SparkSession, batch: DataFrame, cols: list[str], staging
     if _exists(spark, staging_dir):
         first = batch.agg(F.min(S.DELIVERY_ID)).first()[0]
         staged = spark.read.parquet(staging_dir).filter(F.col(S.BATCH_ID) < first)
-        new = ST.stage_delivery(staged, batch, cols)
+        new = ST.stage_delivery(ST.history_that_can_match(staged, batch), batch, cols)
     else:
         new = ST.stage_all(batch, cols)
+    new = ST.with_sale_day(new).sortWithinPartitions(ST.SALE_DAY)
     new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(S.BATCH_ID).parquet(staging_dir)
     return new
 

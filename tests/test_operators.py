@@ -160,3 +160,17 @@ def test_fingerprint_ignores_order_but_not_null_versus_empty(spark):
     c = spark.createDataFrame([("x", ""), ("y", "1")], "a string, b string")
     assert fingerprint(a, ["a", "b"]) == fingerprint(b, ["a", "b"])
     assert fingerprint(a, ["a", "b"]) != fingerprint(c, ["a", "b"])
+
+
+def test_history_filter_keeps_every_row_that_can_match(spark):
+    rows = [
+        _card("C1", "2021-01-03 08:05:30", "ANA", 1), _card("C2", "2021-02-03 08:05:30", "B", 1),
+        _card("C3", None, "C", 1), _card("C4", "n/a", "D", 1),
+    ]
+    staged = ST.with_sale_day(ST.stage_all(_feed(spark, rows), S.CARD_COLUMNS))
+    delivery = _feed(spark, [_card("C1", "2021-01-03 08:05:30", "ANA", 2), _card("C3", None, "C", 2),
+                             _card("C9", "n/a", "Z", 2)])
+    kept = ST.history_that_can_match(staged, delivery)
+    assert sorted(r.customer_id for r in kept.collect()) == ["C1", "C3", "C4"]
+    new = ST.stage_delivery(kept, delivery, S.CARD_COLUMNS)
+    assert [r.customer_id for r in new.collect()] == ["C9"]

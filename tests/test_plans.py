@@ -25,3 +25,17 @@ def test_approx_report_reads_only_needed_columns(spark, capsys):
     scan = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert scan and all("customer_id" in s and "shopping_mall" in s and "category" not in s for s in scan), scan
     assert "IsNotNull(customer_id)" in plan and "IsNotNull(shopping_mall)" in plan
+
+
+def test_history_filter_is_pushed_to_the_staging_scan(spark, capsys, tmp_path):
+    from bazaar import schemas as S
+    from bazaar.operators import staging as ST
+    from bazaar.sources import tables as T
+
+    feed = T.card_feed(spark, data_root("sf0.001"))
+    path = str(tmp_path / "staging_cards")
+    ST.with_sale_day(ST.stage_all(feed, S.CARD_COLUMNS)).sortWithinPartitions(ST.SALE_DAY).write.parquet(path)
+    delivery = feed.filter("delivery_id = 13")
+    kept = ST.history_that_can_match(spark.read.parquet(path), delivery)
+    plan = _plan(kept, capsys)
+    assert "PushedFilters" in plan and "In(sale_day" in plan, plan
