@@ -247,3 +247,38 @@ SELECT printf('%d_%02d', year(event_dt), CASE WHEN month(event_dt) <= 6 THEN 1 E
        count(*) FILTER (WHERE origin_system = 'SRC_INVOICES') AS invoice_rows,
        sum(pay) FILTER (WHERE origin_system = 'SRC_INVOICES')::DECIMAL(38,2) AS payment_total
 FROM r GROUP BY 1"""
+
+
+def card_spend_by_customer_version(spark: SparkSession, root: str) -> DataFrame:
+    """Card payments per customer version (star join of the fact to the customer dimension): how much
+    a customer spent under each name, gender and age on record. Unknown customers form one group."""
+    w = Warehouse.of(spark, root)
+    f = w.fact.filter(F.col("origin_system") == S.CARD_ORIGIN)
+    d = w.dim_customers.select(
+        "customer_surr_id", F.col("customer_src_id").try_cast("bigint").alias("customer_id"), "customer_name", "start_dt",
+        "end_dt", "is_active",
+    )
+    return f.join(d, "customer_surr_id", "left").groupBy(
+        F.col("customer_src_id").alias("customer_code"), "customer_id", "customer_name", "start_dt", "end_dt", "is_active"
+    ).agg(F.count(F.lit(1)).alias("sales"), _money_sum("fct_payment_amount_liras").alias("payment_total"))
+
+
+def store_coordinate_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Per invoice-side mall and delivery: distinct coordinate texts and rows whose coordinates were cut
+    to fewer than fifteen decimals or are missing, before they reach the store entity."""
+    st = Warehouse(spark, root, materialize=False).staged_invoices.filter(F.col("shopping_mall").isNotNull())
+    full = r"^-?[0-9]+\.[0-9]{15}$"
+    cut = ~(F.coalesce(F.col("lat").rlike(full), F.lit(False)) & F.coalesce(F.col("long").rlike(full), F.lit(False)))
+    return st.groupBy("shopping_mall", S.BATCH_ID).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(F.struct(F.coalesce("lat", F.lit("")), F.coalesce("long", F.lit("")))).alias("variants"),
+        F.count_if(cut).alias("cut_rows"),
+    )
+
+
+STORE_COORDINATE_VARIANTS_SQL = "WITH" + CHECKED_INVOICES_SQL + """
+SELECT shopping_mall, batch_id, count(*) AS rows,
+       count(DISTINCT (coalesce(lat, ''), coalesce(long, ''))) AS variants,
+       count(*) FILTER (WHERE NOT (coalesce(regexp_full_match(lat, '-?[0-9]+[.][0-9]{15}'), false)
+                                   AND coalesce(regexp_full_match(long, '-?[0-9]+[.][0-9]{15}'), false))) AS cut_rows
+FROM staged_invoices WHERE shopping_mall IS NOT NULL GROUP BY 1, 2"""

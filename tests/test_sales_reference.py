@@ -46,3 +46,16 @@ SELECT sale_src_id, origin_system, event_dt::DATE AS event_dt, (hour(event_dt) *
        printf('%d_%02d', year(event_dt), CASE WHEN month(event_dt) <= 6 THEN 1 ELSE 7 END) AS half_year
 FROM sales"""
     assert_same_rows(fact, root, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_card_spend_by_version_covers_every_card_sale(spark, scale):
+    from bazaar.plans import reports
+    from bazaar.plans.replay import Warehouse
+
+    root = data_root(scale)
+    spend = reports.card_spend_by_customer_version(spark, root)
+    cards = Warehouse(spark, root, materialize=False).valid_cards
+    got = spend.agg(F.sum("sales"), F.sum("payment_total")).first()
+    exp = cards.agg(F.count("*"), F.sum("payment_amount")).first()
+    assert got[0] == exp[0] and got[1] == exp[1]
