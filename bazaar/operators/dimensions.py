@@ -25,7 +25,8 @@ def _seed(spark, ddl, row, existing):
     return existing if existing is not None else literal_rows(spark, ddl, [row])
 
 
-def _append(existing: DataFrame, new: DataFrame, surr: str, order: list[str], fresh_dense: bool = False) -> DataFrame:
+def _append(existing: DataFrame, new: DataFrame, surr: str, order: list[str], fresh_dense: bool = False,
+            fresh_seed: bool = False) -> DataFrame:
     """New rows with surrogates continuing after the dimension's largest one, in ``order``.
 
     ``fresh_dense`` says the dimension holds only its unknown member and the single order column is
@@ -33,7 +34,7 @@ def _append(existing: DataFrame, new: DataFrame, surr: str, order: list[str], fr
     """
     if fresh_dense:
         return new.withColumn(surr, F.col(order[0]).cast("bigint"))
-    return assign_dense_ids(new, order, surr, next_id_base(existing, surr))
+    return assign_dense_ids(new, order, surr, 0 if fresh_seed else next_id_base(existing, surr))
 
 
 def load_dim_categories(spark: SparkSession, categories: DataFrame, existing: DataFrame | None = None):
@@ -186,7 +187,8 @@ def mirror_dim_customers(spark, versions: DataFrame, existing: DataFrame | None
         "open_batch", "_id", *key, "customer_name", "customer_gender", "customer_age", "end_dt", "is_active", "insert_dt",
         F.lit(S.NORMALIZED_SYSTEM).alias("source_system"), F.lit("CE_CUSTOMERS_SCD").alias("source_entity"),
     )
-    added = _append(dim, new, "customer_surr_id", ["open_batch", "_id", "start_dt"]).drop("open_batch", "_id")
+    added = _append(dim, new, "customer_surr_id", ["open_batch", "_id", "start_dt"], fresh_seed=existing is None).drop(
+        "open_batch", "_id")
     return kept.unionByName(added), added
 
 

@@ -60,9 +60,10 @@ def _named_entity(spark, candidates, existing, prefix: str, system: str, entity:
     """Entities keyed by one text: categories, companies, districts."""
     id_col, src_col, name_col = f"{prefix}_id", f"{prefix}_src_id", f"{prefix}_name"
     ddl = f"{id_col} bigint, {src_col} string, {name_col} string, {ENTITY_AUDIT}"
+    base = 0 if existing is None else None
     if existing is None:
         existing = literal_rows(spark, ddl, [(S.UNKNOWN_ID, S.NA, S.NA, S.UNKNOWN_DATE, S.UNKNOWN_DATE, S.MANUAL, S.MANUAL)])
-    added = insert_new_members(candidates, existing, [src_col], id_col)
+    added = insert_new_members(candidates, existing, [src_col], id_col, base=base)
     added = added.select(
         id_col, src_col, F.col(src_col).alias(name_col), "insert_dt", F.col("insert_dt").alias("update_dt"),
         F.lit(system).alias("source_system"), F.lit(entity).alias("source_entity"), "first_batch",
@@ -93,12 +94,13 @@ def load_districts(spark, valid_invoices, existing=None):
 def load_coupons(spark, valid_invoices, existing=None):
     """Coupon entity keyed by (code, discount size); the no-coupon code -1 is an ordinary member."""
     ddl = f"coupon_id bigint, coupon_src_id string, discount_size string, {ENTITY_AUDIT}"
+    base = 0 if existing is None else None
     if existing is None:
         existing = literal_rows(spark, ddl, [(S.UNKNOWN_ID, S.NA, S.NA, S.UNKNOWN_DATE, S.UNKNOWN_DATE, S.MANUAL, S.MANUAL)])
     cands = valid_invoices.select(
         _na("coupon_id").alias("coupon_src_id"), _na("discount_size").alias("discount_size"), S.BATCH_ID, S.REFRESH_DT
     )
-    added = insert_new_members(cands, existing, ["coupon_src_id", "discount_size"], "coupon_id")
+    added = insert_new_members(cands, existing, ["coupon_src_id", "discount_size"], "coupon_id", base=base)
     added = added.select(
         "coupon_id", "coupon_src_id", "discount_size", "insert_dt", F.col("insert_dt").alias("update_dt"),
         F.lit(S.INVOICE_SYSTEM).alias("source_system"), F.lit(S.INVOICE_ENTITY).alias("source_entity"), "first_batch",
@@ -121,10 +123,12 @@ def payment_method_candidates(valid_invoices: DataFrame, valid_cards: DataFrame)
 def load_payment_methods(spark, valid_invoices, valid_cards, existing=None):
     """Payment methods keyed by (text, feed): the same method in both feeds gives two members."""
     ddl = f"payment_method_id bigint, payment_method_src_id string, payment_method_name string, {ENTITY_AUDIT}"
+    base = 0 if existing is None else None
     if existing is None:
         existing = literal_rows(spark, ddl, [(S.UNKNOWN_ID, S.NA, S.NA, S.UNKNOWN_DATE, S.UNKNOWN_DATE, S.MANUAL, S.MANUAL)])
     keys = ["payment_method_src_id", "source_system"]
-    added = insert_new_members(payment_method_candidates(valid_invoices, valid_cards), existing, keys, "payment_method_id")
+    added = insert_new_members(payment_method_candidates(valid_invoices, valid_cards), existing, keys, "payment_method_id",
+                               base=base)
     entity = F.when(F.col("source_system") == S.INVOICE_SYSTEM, F.lit(S.INVOICE_ENTITY)).otherwise(F.lit(S.CARD_ENTITY))
     added = added.select(
         "payment_method_id", "payment_method_src_id", F.col("payment_method_src_id").alias("payment_method_name"),
@@ -143,6 +147,7 @@ STORE_DDL = (
 def load_stores(spark, valid_invoices, valid_cards, districts, companies, existing=None):
     """Stores keyed by (mall text, feed). Invoice stores keep the lowest attribute tuple of their
     first batch and resolve district and company ids by name; card stores get unknown parents."""
+    base = 0 if existing is None else None
     if existing is None:
         existing = literal_rows(
             spark, STORE_DDL,
@@ -162,7 +167,8 @@ def load_stores(spark, valid_invoices, valid_cards, districts, companies, existi
     )
     keys = ["store_src_id", "source_system"]
     added = insert_new_members(
-        inv.unionByName(card), existing, keys, "store_id", attr_cols=["district_name", "company_name", "lat", "long"]
+        inv.unionByName(card), existing, keys, "store_id", attr_cols=["district_name", "company_name", "lat", "long"],
+        base=base,
     )
     d = districts.select(F.col("district_src_id").alias("district_name"), "district_id")
     c = companies.select(F.col("company_src_id").alias("company_name"), "company_id")

@@ -2,17 +2,34 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LOOKUP_MAX_ROWS = 100_000
 
+# Row counts of tables that were written and read back, noted while writing.
+_KNOWN_ROWS: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
+
+
+def remember_rows(df: DataFrame, rows: int) -> DataFrame:
+    """Note the row count of a table that was just written, so size checks need not count it again."""
+    _KNOWN_ROWS[df] = int(rows)
+    return df
+
+
+def known_rows(df: DataFrame) -> int | None:
+    return _KNOWN_ROWS.get(df)
+
 
-def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS, rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it to a shuffle join.
 
-    The count reads at most ``max_rows + 1`` rows. Larger sides still join correctly, by sort-merge,
-    and adaptive execution may broadcast them at run time from measured shuffle sizes.
+    ``rows`` (or a count noted by ``remember_rows``) is used when known; otherwise a count that reads
+    at most ``max_rows + 1`` rows decides. Larger sides still join correctly, by sort-merge.
     """
-    n = df.limit(max_rows + 1).count()
+    n = rows if rows is not None else known_rows(df)
+    if n is None:
+        n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

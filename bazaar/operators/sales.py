@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar import schemas as S
-from bazaar.operators.joins import bounded_broadcast
+from bazaar.operators.joins import bounded_broadcast, known_rows
 from bazaar.operators.keys import assign_hashed_ids
 
 SALE_COLUMNS = [
@@ -72,7 +72,10 @@ def resolve_entity_ids(sales: DataFrame, stores, coupons, categories, payment_me
     ct = categories.select(F.col("category_src_id").alias("category_name"), "category_id")
     pm = payment_methods.select(F.col("payment_method_src_id").alias("payment_method_name"), "source_system", "payment_method_id")
     cu = customer_ids.select(F.col("customer_src_id"), F.col("source_system").alias("customer_system"), "customer_id")
-    st, cp, ct, pm, cu = (bounded_broadcast(x) for x in (st, cp, ct, pm, cu))
+    st, cp, ct, pm, cu = (
+        bounded_broadcast(x, rows=known_rows(src))
+        for x, src in ((st, stores), (cp, coupons), (ct, categories), (pm, payment_methods), (cu, customer_ids))
+    )
     out = (
         sales.withColumn("customer_system", cust_system)
         .join(st, ["store_name", "source_system"], "left")

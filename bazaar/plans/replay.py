@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar import schemas as S
@@ -19,6 +19,7 @@ from bazaar.operators import customers as C
 from bazaar.operators import dimensions as D
 from bazaar.operators import entities as E
 from bazaar.operators import facts as FT
+from bazaar.operators.joins import remember_rows
 from bazaar.operators import sales as SL
 from bazaar.operators import staging as ST
 from bazaar.operators import validation as V
@@ -104,8 +105,9 @@ class Warehouse:
         if not self.materialize:
             return df
         path = scratch_dir(self.spark, f"replay-{name}")
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        seen = Observation(f"rows-{name}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        return remember_rows(self.spark.read.parquet(path), seen.get["rows"])
 
     @cached_property
     def checked_invoices(self) -> DataFrame:
