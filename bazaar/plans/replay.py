@@ -202,7 +202,8 @@ class Warehouse:
         rows = SL.sale_rows(self.valid_invoices, self.valid_cards)
         keyed = SL.key_sales(rows)
         cust_ids = self.customer_versions.groupBy(*C.KEY).agg(F.max("customer_id").alias("customer_id"))
-        return SL.resolve_entity_ids(keyed, self.stores, self.coupons, self.categories, self.payment_methods, cust_ids)
+        resolved = SL.resolve_entity_ids(keyed, self.stores, self.coupons, self.categories, self.payment_methods, cust_ids)
+        return self._keep(resolved.drop("raw_key"), "sales")
 
     # ---- mart ---------------------------------------------------------------------------------------
     @cached_property
