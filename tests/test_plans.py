@@ -39,3 +39,13 @@ def test_history_filter_is_pushed_to_the_staging_scan(spark, capsys, tmp_path):
     kept = ST.history_that_can_match(spark.read.parquet(path), delivery)
     plan = _plan(kept, capsys)
     assert "PushedFilters" in plan and "In(sale_day" in plan, plan
+
+
+def test_fact_plan_broadcasts_lookups_and_reads_sales_once(spark, capsys):
+    from bazaar.plans.replay import Warehouse
+
+    plan = _plan(Warehouse.of(spark, data_root("sf0.001")).fact, capsys)
+    assert not [b for b in BAD if b in plan]
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line or "Exchange rangepartitioning" in line]
+    assert len(shuffles) <= 2, shuffles
+    assert plan.count("BroadcastHashJoin") >= 5
