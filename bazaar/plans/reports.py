@@ -282,3 +282,33 @@ SELECT shopping_mall, batch_id, count(*) AS rows,
        count(*) FILTER (WHERE NOT (coalesce(regexp_full_match(lat, '-?[0-9]+[.][0-9]{15}'), false)
                                    AND coalesce(regexp_full_match(long, '-?[0-9]+[.][0-9]{15}'), false))) AS cut_rows
 FROM staged_invoices WHERE shopping_mall IS NOT NULL GROUP BY 1, 2"""
+
+
+def verify_invoice_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Recompute gross, discount and payment of each valid invoice row from price, quantity and the
+    coupon's rate, and flag rows whose discount or revenue disagrees (the rate lookup is not updated
+    when a coupon's size changes, so such rows show up here)."""
+    from bazaar.sources import tables as T
+
+    v = _valid_invoices(spark, root)
+    rates = bounded_broadcast(
+        T.read_table(spark, root, "coupon_rates").select(F.col("coupon_id").alias("_code"), F.col("rate"))
+    )
+    j = v.withColumn("_code", F.col("coupon_id").try_cast("bigint")).join(rates, "_code", "left")
+    gross = (F.col("price") * F.col("quantity")).cast(S.MONEY)
+    expected = F.round(gross * F.col("rate"), 2).cast(S.MONEY)
+    return j.select(
+        "invoice_no", S.BATCH_ID, gross.alias("gross"), expected.alias("expected_discount"),
+        (gross - F.col("discount")).cast(S.MONEY).alias("payment_amount"),
+        F.when(F.col("rate").isNotNull(), F.col("discount") == expected).alias("discount_ok"),
+        (F.col("revenue") == gross - F.col("discount") - F.col("costs")).alias("revenue_ok"),
+    )
+
+
+VERIFY_INVOICE_MEASURES_SQL = "WITH" + CHECKED_INVOICES_SQL + """
+SELECT v.invoice_no, v.batch_id, (v.price_d * v.qty)::DECIMAL(18,2) AS gross,
+       round((v.price_d * v.qty)::DECIMAL(18,2) * r.rate, 2)::DECIMAL(18,2) AS expected_discount,
+       ((v.price_d * v.qty)::DECIMAL(18,2) - v.discount_d)::DECIMAL(18,2) AS payment_amount,
+       CASE WHEN r.rate IS NOT NULL THEN v.discount_d = round((v.price_d * v.qty)::DECIMAL(18,2) * r.rate, 2) END AS discount_ok,
+       v.revenue_d = (v.price_d * v.qty)::DECIMAL(18,2) - v.discount_d - v.costs_d AS revenue_ok
+FROM valid_invoices v LEFT JOIN coupon_rates r ON r.coupon_id = try_cast(v.coupon_id AS BIGINT)"""
