@@ -87,12 +87,12 @@ def _same(a: Column, b: Column) -> Column:
 
 
 def _differs(acc: Column, x: Column, columnwise: bool) -> Column:
-    same = _same
+    """Whether candidate ``x`` changes the active state ``acc``. Column-wise, a missing name (n.a.)
+    never counts as a change."""
+    gender_or_age = ~_same(acc["gender"], x["gender"]) | ~_same(acc["age"], x["age"])
     if columnwise:
-        return (~same(acc["gender"], x["gender"])) | (~same(acc["age"], x["age"])) | (
-            (x["name"] != F.lit(S.NA)) & ~same(acc["name"], x["name"])
-        )
-    return (~same(acc["name"], x["name"])) | (~same(acc["gender"], x["gender"])) | (~same(acc["age"], x["age"]))
+        return gender_or_age | ((x["name"] != F.lit(S.NA)) & ~_same(acc["name"], x["name"]))
+    return gender_or_age | ~_same(acc["name"], x["name"])
 
 
 def _active_pick(history: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar import schemas as S
-from bazaar.functions.parsing import INT_PATTERN, matches
 from bazaar.operators import audits as A
 from bazaar.operators.joins import bounded_broadcast
 from bazaar.plans.replay import Warehouse
@@ -132,12 +131,10 @@ def audit_data_loss_of(w: Warehouse) -> DataFrame:
     ).first()
     cards = cc.agg(nd("payment_method").alias("pm_c"), nd("shopping_mall").alias("st_c"), F.count(F.lit(1)).alias("rows_c")).first()
     work = w.work_customers.agg(nd("customer_id").alias("cu_w")).first()
-    known = F.col  # readability alias for filters below
-
     def actual(df, id_col, active_only=False):
-        d = df.filter(known(id_col) != S.UNKNOWN_ID)
+        d = df.filter(F.col(id_col) != S.UNKNOWN_ID)
         if active_only:
-            d = d.filter(known("is_active") == "Y")
+            d = d.filter(F.col("is_active") == "Y")
         return d
 
     expected = {
@@ -198,10 +195,6 @@ def check_join_fanout(spark: SparkSession, root: str) -> DataFrame:
     return s.join(f, "_k").select("sales_rows", "joined_rows", "distinct_sales")
 
 
-def infer_int_ok(col: str):
-    return matches(col, INT_PATTERN) & F.col(col).try_cast("int").isNotNull()
-
-
 # ---- reference SQL (DuckDB) ---------------------------------------------------------------------
 TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in INPUT_TABLES)
 
