@@ -3,9 +3,9 @@
 1. Each text becomes its set of word shingles, and the set a MinHash signature. Texts with equal sets form
    one class at once; only the smallest document of a class goes on.
 2. Classes that agree in a band of the signature are candidates. In a large group of near copies, pairs
-   would grow with its square, so a band's classes are first compared with one hub each, then with
-   another hub drawn at random, and only what still lies in different components is compared in full,
-   in blocks.
+   would grow with its square. So each class is first compared with one hub, the smallest of all its
+   bands. Then classes are compared with a hub drawn from each band, and last with all others of the
+   band, in blocks, but only where the two still lie in different components.
 3. Candidates are compared batch by batch of their signatures. After each batch the posterior probability
    that the similarity reaches the threshold is known from the matches so far; a pair is dropped once it
    falls below the chosen miss probability.
@@ -174,23 +174,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: float = 80, miss: f
 
     def with_hub(rows: DataFrame) -> DataFrame:
         pairs = rows.where("doc_id != hub").select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
-        return verified(with_both(pairs, signed, "signature").mapInArrow(prune, "a long, b long"))
-
-    def apart(found: DataFrame) -> DataFrame:
-        """Members of the buckets that still hold several components."""
-        roots = found.select(F.col("node").alias("doc_id"), "component")
-        rows = members.join(roots, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        several = rows.groupBy("bucket").agg(
-            F.min("component").alias("_a"), F.max("component").alias("_b"), F.min_by("doc_id", F.xxhash64("bucket", "doc_id")).alias("hub"))
-        return rows.where("n > 2").drop("hub").join(several.where("_a != _b").select("bucket", "hub"), "bucket")
-
-    links = kept(with_hub(members), "links")
-    found = connected_components(links, "a", "b")
-    links = links.union(kept(with_hub(apart(found)), "links"))
-    found = connected_components(links, "a", "b")
+        return kept(verified(with_both(pairs, signed, "signature").mapInArrow(prune, "a long, b long")), "links")
+
+    def apart(links: DataFrame) -> DataFrame:
+        """Members of the buckets that still hold several components, with a hub drawn from each."""
+        roots = connected_components(links, "a", "b").withColumnRenamed("node", "doc_id")
+        rows = members.drop("hub").join(roots, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+        drawn = F.min_by(F.struct("doc_id", "component"), F.xxhash64("bucket", "doc_id"))
+        several = rows.groupBy("bucket").agg(F.min("component").alias("_a"), F.max("component").alias("_b"), drawn.alias("_hub"))
+        return rows.join(several.where("_a != _b").select("bucket", "_hub"), "bucket").withColumn("hub", F.col("_hub.doc_id"))
+
+    links = with_hub(members.groupBy("doc_id").agg(F.min("hub").alias("hub")))
+    links = links.union(with_hub(apart(links).where("component != _hub.component")))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     rest = (
-        apart(found).withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+        apart(links).where("n > 2").withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
         .withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select("bucket", F.least("own", "with").alias("one"), F.greatest("own", "with").alias("two"), "doc_id", "component", "own")
         .join(signed, "doc_id").repartition(partitions(docs.sparkSession), "bucket", "one", "two").sortWithinPartitions("bucket", "one", "two")
