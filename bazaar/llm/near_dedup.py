@@ -89,34 +89,44 @@ def _shingles_of(text: str, size: int) -> np.ndarray:
     return shingles(lower_bytes(text), size)
 
 
+def similar(x: np.ndarray, y: np.ndarray, percent: float) -> bool:
+    """Whether two sorted sets share at least ``percent`` % of their union."""
+    if 100 * min(x.size, y.size) < percent * max(x.size, y.size):
+        return False
+    at = np.minimum(np.searchsorted(y, x), y.size - 1)
+    both = int((y[at] == x).sum())
+    return 100 * both >= percent * (x.size + y.size - both)
+
+
 def _similar(percent: float, size: int):
     """Exact verification of text pairs."""
 
     def run(a: int, b: int, text_a: str, text_b: str) -> Iterator[tuple]:
-        x, y = _shingles_of(text_a, size), _shingles_of(text_b, size)
-        both = np.intersect1d(x, y, assume_unique=True).size
-        if 100 * both >= percent * (x.size + y.size - both):
+        if similar(_shingles_of(text_a, size), _shingles_of(text_b, size), percent):
             yield a, b
 
     return run
 
 
-def _pairs_in_blocks(least: tuple[int, ...]):
-    """Promising pairs of different components from rows (bucket, one, two, doc_id, component, signature, own),
-    sorted by the first three: all pairs between a bucket's blocks ``one`` and ``two``."""
+def _links_in_blocks(least: tuple[int, ...], percent: float, size: int):
+    """Verified links between different components from rows (bucket, one, two, band, doc_id, component, own, signature,
+    text) sorted by the first three: of all pairs between a bucket's blocks ``one`` and ``two``."""
 
-    def pairs(group: pa.Table) -> pa.RecordBatch:
-        ids, component, own, two = (group[c].to_numpy() for c in ("doc_id", "component", "own", "two"))
+    def links(group: pa.Table) -> pa.RecordBatch:
+        ids, component, own = (group[c].to_numpy() for c in ("doc_id", "component", "own"))
+        one, two, band = (group[c][0].as_py() for c in ("one", "two", "band"))
         signed = _signatures(group["signature"].combine_chunks())
-        left, right = np.flatnonzero(own == group["one"].to_numpy()), np.flatnonzero(own == two)
-        out_a, out_b = [], []
-        for i in left:
-            js = right[(component[right] != component[i]) & ((ids[right] > ids[i]) | (own[i] != two[i]))]
+        sets = functools.cache(lambda i: shingles(lower_bytes(group["text"][i].as_py()), size))
+        left, right = np.flatnonzero(own == one), np.flatnonzero(own == two)
+        found = []
+        for i in left.tolist():
+            js = right[(component[right] != component[i]) & ((ids[right] > ids[i]) | (one != two))]
             js = js[promising(np.broadcast_to(signed[i], (js.size, signed.shape[1])), signed[js], least)]
-            out_a.append(np.full(js.size, ids[i]))
-            out_b.append(ids[js])
-        a, b = np.concatenate(out_a), np.concatenate(out_b)
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+            same = (signed[js, : band * ROWS] == signed[i, : band * ROWS]).reshape(js.size, band, ROWS)
+            for j in js[~same.all(axis=2).any(axis=1)].tolist():  # others have met in an earlier band
+                if similar(sets(i), sets(j), percent):
+                    found.append((int(ids[i]), int(ids[j])))
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found) if found else ((), ()))], names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -125,10 +135,10 @@ def _pairs_in_blocks(least: tuple[int, ...]):
             keys = np.stack([table[c].to_numpy() for c in ("bucket", "one", "two")])
             starts = np.concatenate([[0], np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1])
             for a, b in zip(starts[:-1], starts[1:]):
-                yield pairs(table.slice(a, b - a))
+                yield links(table.slice(a, b - a))
             rest = table.slice(starts[-1])
         if rest is not None and rest.num_rows:
-            yield pairs(rest)
+            yield links(rest)
 
     return run
 
@@ -152,7 +162,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: float = 80, miss: f
     width = 4 * ROWS
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)),
                         lambda i: F.xxhash64(i, F.substring("signature", i * width + 1, F.lit(width))))
-    buckets = signed.select("doc_id", F.explode(bands).alias("bucket"))
+    buckets = signed.select("doc_id", F.posexplode(bands).alias("band", "bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min("doc_id").alias("hub")).where("n > 1")
     members = kept(buckets.join(shared, "bucket"), "band-members")
     used = members.select("doc_id").distinct()
@@ -190,11 +200,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: float = 80, miss: f
     rest = (
         apart(links).where("n > 2").withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
         .withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("bucket", F.least("own", "with").alias("one"), F.greatest("own", "with").alias("two"), "doc_id", "component", "own")
-        .join(signed, "doc_id").repartition(partitions(docs.sparkSession), "bucket", "one", "two").sortWithinPartitions("bucket", "one", "two")
-        .select("bucket", "one", "two", "doc_id", "component", "signature", "own")
+        .select("bucket", F.least("own", "with").alias("one"), F.greatest("own", "with").alias("two"), "band", "doc_id", "component", "own")
+        .join(signed, "doc_id").join(texts, "doc_id")
+        .repartition(partitions(docs.sparkSession), "bucket", "one", "two").sortWithinPartitions("bucket", "one", "two")
     )
-    links = links.union(kept(verified(rest.mapInArrow(_pairs_in_blocks(least), "a long, b long").distinct()), "links"))
+    links = links.union(kept(rest.mapInArrow(_links_in_blocks(least, percent, size), "a long, b long"), "links"))
     found = connected_components(links, "a", "b").select(F.col("node").alias("first_id"), "component")
     return (
         sketches.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left").join(found, "first_id", "left")
