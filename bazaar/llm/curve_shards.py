@@ -52,7 +52,7 @@ def curve_shards(rows: DataFrame, dimensions: list[Column], tie_break: list[str]
     shuffled, so pass what the result needs and join texts later (``write_shards``).
     """
     names = [f"_d{i}" for i in range(len(dimensions))]
-    rows = rows.drop("curve", "shard", "slot").withColumns(dict(zip(names, dimensions)))
+    rows = rows.withColumns(dict(zip(names, dimensions))).drop("curve", "shard", "slot")
     steps = [i / 2**bits for i in range(1, 2**bits)]
     cuts = rows.agg(*(F.percentile_approx(n, steps, 2000).alias(n) for n in names)).first()
     edges = [sorted(set(c or [])) for c in cuts]

@@ -88,8 +88,9 @@ def with_next(docs: DataFrame, share: int = 4, bucket: int = 65_536) -> DataFram
     Only ids and lengths are put in order: inside buckets of ids, which have at most ``bucket`` rows, and
     then over one row for each bucket.
     """
-    own = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("n_chars", F.length("text").cast("long"))
-    ids = own.select("doc_id", F.struct("doc_id", "n_chars").alias("me"), F.floor(F.col("doc_id") / bucket).alias("bucket"))
+    own = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    length = F.length("text").cast("long").alias("n_chars")
+    ids = own.select("doc_id", F.struct("doc_id", length).alias("me"), F.floor(F.col("doc_id") / bucket).alias("bucket"))
     inside, over = Window.partitionBy("bucket").orderBy("doc_id"), Window.orderBy("bucket")
     whole = over.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     edges = ids.groupBy("bucket").agg(F.min("me").alias("low"), F.max("me").alias("high")).select(
@@ -99,4 +100,4 @@ def with_next(docs: DataFrame, share: int = 4, bucket: int = 65_536) -> DataFram
     links = near.join(edges, "bucket").select(
         "doc_id", F.coalesce("n", "after")["doc_id"].alias("next_id"), F.coalesce("p", "before")["doc_id"].alias("previous_id"),
         F.floor(F.coalesce("p", "before")["n_chars"] / share).alias("wanted"))
-    return own.join(links, "doc_id")
+    return own.join(links, "doc_id").withColumn("n_chars", length)  # the texts are shuffled once, whatever is used

@@ -166,8 +166,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: float = 80, miss: f
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min("doc_id").alias("hub")).where("n > 1")
     members = kept(buckets.join(shared, "bucket"), "band-members")
     used = members.select("doc_id").distinct()
-    signed = kept(signed.join(used, "doc_id", "left_semi"), "signatures")
-    texts = kept(docs.select("doc_id", "text").join(used, "doc_id", "left_semi"), "candidate-texts")
+    candidates = kept(docs.select("doc_id", "text").join(signed.join(used, "doc_id", "left_semi"), "doc_id"), "candidates")
 
     def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
         for end in "ab":
@@ -180,11 +179,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: float = 80, miss: f
                 yield batch.select(["a", "b"]).take(pa.array(promising(_signatures(batch["signature_a"]), _signatures(batch["signature_b"]), least)))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        return by_row(with_both(pairs, texts, "text"), _similar(percent, size), "a long, b long")
+        return by_row(with_both(pairs, candidates, "text"), _similar(percent, size), "a long, b long")
 
     def with_hub(rows: DataFrame) -> DataFrame:
         pairs = rows.where("doc_id != hub").select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
-        return kept(verified(with_both(pairs, signed, "signature").mapInArrow(prune, "a long, b long")), "links")
+        return kept(verified(with_both(pairs, candidates, "signature").mapInArrow(prune, "a long, b long")), "links")
 
     def apart(links: DataFrame) -> DataFrame:
         """Members of the buckets that still hold several components, with a hub drawn from each."""
@@ -201,7 +200,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: float = 80, miss: f
         apart(links).where("n > 2").withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
         .withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select("bucket", F.least("own", "with").alias("one"), F.greatest("own", "with").alias("two"), "band", "doc_id", "component", "own")
-        .join(signed, "doc_id").join(texts, "doc_id")
+        .join(candidates, "doc_id")
         .repartition(partitions(docs.sparkSession), "bucket", "one", "two").sortWithinPartitions("bucket", "one", "two")
     )
     links = links.union(kept(rest.mapInArrow(_links_in_blocks(least, percent, size), "a long, b long"), "links"))

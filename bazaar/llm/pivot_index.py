@@ -34,6 +34,16 @@ def _units(column: pa.Array) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
+def spread(units: np.ndarray, most: int = PIVOTS, cosine: float = 0.8) -> np.ndarray:
+    """The first ``most`` rows that are no nearer to each other than ``cosine``: pivots inside one group of near copies
+    would order its vectors by chance."""
+    chosen: list[int] = []
+    for i, unit in enumerate(units):
+        if len(chosen) < most and (not chosen or (units[chosen] @ unit).max() < cosine):
+            chosen.append(i)
+    return units[chosen]
+
+
 def _postings(pivots: dict[int, np.ndarray]):
     """Rows with the nearest pivots of each vector, in order. ``pivots``: unit vectors by dimension."""
 
@@ -75,7 +85,7 @@ def _compare(cosine: float, shared: int):
         member = np.zeros((len(ids), int(near.max()) + 1), np.float32)
         np.put_along_axis(member, near, 1, axis=1)
         a, b = np.flatnonzero(own == one), np.flatnonzero(own == two)
-        linked = (unit[a] @ unit[b].T >= cosine) & (member[a] @ member[b].T >= shared)
+        linked = (unit[a] @ unit[b].T >= cosine) & (member[a] @ member[b].T >= min(shared, near.shape[1]))
         linked &= member[a, :pivot] @ member[b, :pivot].T == 0  # else an earlier list counts the pair
         if one == two:
             np.fill_diagonal(linked, False)
@@ -113,7 +123,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, shared: int = SHARED)
     Only vectors of equal label and dimension are compared. A vector that is null, empty, zero or holds null or
     non-finite components, or has no label or vec_id, is linked with nothing. Equal vectors are compared once, with their number.
 
-    The pivots are PIVOTS vectors for each dimension, drawn by a hash of their ids.
+    The pivots of each dimension are at most PIVOTS vectors out of eight times as many, drawn by a hash of their ids.
     """
     rows = vectors.select("vec_id", F.col("embedding").alias("vector"), "label", (comparable("embedding", "label") & F.col("vec_id").isNotNull()).alias("ok"))
     exact = ["label", "vector"]
@@ -121,8 +131,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, shared: int = SHARED)
                    .withColumn("size", F.size("vector")), "vectors")
     pivots = {}
     for (size,) in classes.select("size").distinct().collect():  # dimensions are few
-        drawn = classes.where(F.col("size") == size).orderBy(F.xxhash64("id"), "id").limit(PIVOTS).select("vector").toArrow()
-        pivots[size] = _units(drawn["vector"].combine_chunks())
+        drawn = classes.where(F.col("size") == size).orderBy(F.xxhash64("id"), "id").limit(8 * PIVOTS).select("vector").toArrow()
+        pivots[size] = spread(_units(drawn["vector"].combine_chunks()))
     listed = classes.mapInArrow(_postings(pivots), classes.withColumn("near", F.array(F.lit(0))).schema)
     lists = listed.select("label", "size", "id", "copies", "near", "vector", F.explode("near").alias("pivot"))
     lengths = lists.groupBy("label", "size", "pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
