@@ -87,5 +87,5 @@ def new_facts(candidates: DataFrame, existing: DataFrame | None) -> DataFrame:
 
 def write_fact(fact: DataFrame, path: str, mode: str = "append") -> None:
     """Write facts partitioned by half-year, date-ordered within each partition."""
-    (fact.select(*FACT_COLUMNS).repartition("half_year").sortWithinPartitions("half_year", "event_dt", "event_minutes")
+    (fact.select(*FACT_COLUMNS).repartitionByRange("half_year", "event_dt", "event_minutes").sortWithinPartitions("half_year", "event_dt", "event_minutes")
      .write.mode(mode).partitionBy("half_year").parquet(path))

@@ -28,10 +28,9 @@ def sales_by_quarter_company_category(spark: SparkSession, root: str) -> DataFra
     """Invoice quantity, gross amount and revenue by year, quarter, company and category (star schema)."""
     w = Warehouse.of(spark, root)
     f = w.fact.filter(F.col("origin_system") == S.INVOICE_ORIGIN)
-    cal = w.calendar.select("event_dt", F.col("year_actual").alias("year"), "quarter")
     st = w.dim_stores.select("store_surr_id", F.col("store_company_name").alias("company_name"))
     ct = w.dim_categories.select("category_surr_id", F.col("category_name").alias("dim_category_name"))
-    j = (f.join(cal, "event_dt", "left").join(st, "store_surr_id", "left").join(ct, "category_surr_id", "left"))
+    j = (f.withColumns({"year": F.year("event_dt"), "quarter": F.quarter("event_dt")}).join(st, "store_surr_id", "left").join(ct, "category_surr_id", "left"))
     return j.groupBy(
         "year", "quarter", F.coalesce("company_name", F.lit(S.NA)).alias("company_name"),
         F.coalesce("dim_category_name", F.lit(S.NA)).alias("category_name"),

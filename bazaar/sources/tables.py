@@ -27,3 +27,15 @@ def customer_history(spark: SparkSession, root: str) -> DataFrame:
 
 def load_marks(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "load_marks")
+
+
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches ``pattern`` (``*`` within a name), in whatever store it names."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path))
+
+
+def has_partitions(spark: SparkSession, path: str, column: str) -> bool:
+    """Whether a table written with dynamic partition overwrite holds a finished partition; Spark moves these
+    into place when a write ends, so what a stopped write left behind doesn't count."""
+    return path_exists(spark, f"{path}/{column}=*")
