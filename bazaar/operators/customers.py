@@ -5,7 +5,9 @@ customer's candidate tuple (name, gender, age) is compared with the key's active
 
 * no active version: open one (start Dk, end 9999-12-31, active);
 * a different tuple: if the active version started on Dk it is updated in place, otherwise it
-  closes at Dk and a version opens under the same durable id; other active rows of the key close.
+  closes at Dk and a version opens under the same durable id.
+
+Other active rows of the key close at Dk in any case.
 
 ``customer_versions`` replays any number of deliveries at once. Per key it collects one candidate
 per delivery that brought rows for it (bounded by the number of deliveries) and folds them in
@@ -21,7 +23,8 @@ from pyspark.sql import functions as F
 
 from bazaar import schemas as S
 from bazaar.functions.parsing import digits_age, utc_date
-from bazaar.operators.keys import assign_dense_ids
+from bazaar.operators.keys import assign_dense_ids, next_id_base
+from bazaar.session import stored
 
 KEY = ["customer_src_id", "source_system"]
 EVENT_TYPE = "struct<batch:int,eff:date,name:string,gender:string,age:smallint,inplace:boolean>"
@@ -95,13 +98,12 @@ def _differs(acc: Column, x: Column, columnwise: bool) -> Column:
     return gender_or_age | ~_same(acc["name"], x["name"])
 
 
-def _active_pick(history: DataFrame) -> DataFrame:
-    """Per key, the active row with the latest start (ties: larger id, then the rest of the row)."""
-    a = F.max(F.struct(
-        "start_dt", "customer_id", "customer_name", "customer_gender", "customer_age", "end_dt", "insert_dt",
-        "source_entity", "is_active",
-    ))
-    return history.filter(F.col("is_active") == "Y").groupBy(*KEY).agg(a.alias("A"))
+def _history_by_key(history: DataFrame) -> DataFrame:
+    """Per key, its id and its active row ``A`` with the latest start (ties: larger id, then the rest of the row)."""
+    row = F.struct("start_dt", "customer_id", "customer_name", "customer_gender", "customer_age", "end_dt", "insert_dt",
+                   "source_entity", "is_active")
+    return history.groupBy(*KEY).agg(
+        F.max(F.when(F.col("is_active") == "Y", row)).alias("A"), F.max("customer_id").alias("key_id"))
 
 
 def _fold(columnwise: bool, lag_days: int):
@@ -149,20 +151,23 @@ def customer_versions(history: DataFrame, candidates: DataFrame, columnwise: boo
     ``columnwise`` ignores a missing name as a change; ``lag_days`` backdates opened versions.
     """
     h = history.select(*S.CUSTOMER_COLUMNS).distinct()
-    active = _active_pick(h)
-    key_ids = h.groupBy(*KEY).agg(F.max("customer_id").alias("key_id"))
     cand = F.struct(S.BATCH_ID, "run_dt", "name", "gender", F.col("age").cast("smallint").alias("age"))
     per_key = candidates.groupBy(*KEY, "source_entity").agg(F.array_sort(F.collect_list(cand)).alias("cands"))
-    per_key = per_key.join(active, KEY, "left").join(key_ids, KEY, "left")
+    per_key = per_key.join(_history_by_key(h), KEY, "left")
     init = F.struct(
         F.col("A").isNotNull().alias("has"), F.col("A.customer_name").alias("name"),
         F.col("A.customer_gender").alias("gender"), F.col("A.customer_age").alias("age"),
         F.col("A.start_dt").alias("start"), F.array().cast(f"array<{EVENT_TYPE}>").alias("events"),
     ).cast(STATE_TYPE)
-    folded = per_key.withColumn("state", F.aggregate("cands", init, _fold(columnwise, lag_days)))
-    events = folded.select(*KEY, "source_entity", "key_id", F.posexplode("state.events").alias("pos", "ev")).select(
+    one = F.get("cands", F.lit(0))
+    first = F.struct(one[S.BATCH_ID].alias("batch"), F.date_sub(one["run_dt"], lag_days).alias("eff"))
+    folded = stored(per_key.select(
+        *KEY, "source_entity", "key_id", "A", first.alias("first"),
+        F.aggregate("cands", init, _fold(columnwise, lag_days))["events"].alias("events"),
+    ), "customer-changes")
+    events = folded.select(*KEY, "source_entity", "key_id", F.posexplode("events").alias("pos", "ev")).select(
         *KEY, "source_entity", "key_id", "pos", "ev.*"
-    ).checkpoint(eager=True)
+    )
 
     # Group events: an opened version followed by the in-place updates made to it.
     by_pos = Window.partitionBy(*KEY).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
@@ -174,17 +179,10 @@ def customer_versions(history: DataFrame, candidates: DataFrame, columnwise: boo
     nxt = Window.partitionBy(*KEY).orderBy("g")
     groups = groups.withColumn("next_eff", F.lead("o.eff").over(nxt)).withColumn("next_batch", F.lead("o.batch").over(nxt))
 
-    # Per key summary for the history rows it touches.
-    first_ev = events.groupBy(*KEY).agg(F.min(F.struct("pos", "batch", "eff")).alias("first"))
-    g0 = groups.filter("g = 0").select(*KEY, F.col("l").alias("g0"))
-    g1 = groups.filter("g = 1").select(*KEY, F.col("o").alias("g1"))
-    touched = first_ev.join(g0, KEY, "left").join(g1, KEY, "left").join(active, KEY, "left")
-
-    untouched = h.join(first_ev.select(*KEY), KEY, "left_anti").select(
-        *S.CUSTOMER_COLUMNS, F.lit(0).alias("open_batch"),
-        F.when(F.col("is_active") == "Y", F.lit(None)).otherwise(F.lit(0)).cast("int").alias("close_batch"),
-    )
-    t = h.join(touched, KEY, "inner")
+    # Per key with a candidate, changed or not: its other active rows close at the first one.
+    changes = groups.groupBy(*KEY).agg(
+        F.max(F.when(F.col("g") == 0, F.col("l"))).alias("g0"), F.max(F.when(F.col("g") == 1, F.col("o"))).alias("g1"))
+    t = h.join(folded.select(*KEY, "A", "first").join(changes, KEY, "left"), KEY, "left")
     is_a = F.coalesce(
         (F.col("is_active") == "Y") & F.col("A").isNotNull()
         & _same(F.col("start_dt"), F.col("A.start_dt")) & _same(F.col("customer_id"), F.col("A.customer_id"))
@@ -194,8 +192,8 @@ def customer_versions(history: DataFrame, candidates: DataFrame, columnwise: boo
         F.lit(False),
     )
     a_closes = is_a & F.col("g1").isNotNull()
-    other_closes = ~is_a & (F.col("is_active") == "Y")
-    touched_rows = t.select(
+    other_closes = ~is_a & (F.col("is_active") == "Y") & F.col("first").isNotNull()
+    known_rows = t.select(
         "customer_id", "customer_src_id",
         F.when(is_a & F.col("g0").isNotNull(), F.col("g0.name")).otherwise(F.col("customer_name")).alias("customer_name"),
         F.when(is_a & F.col("g0").isNotNull(), F.col("g0.gender")).otherwise(F.col("customer_gender")).alias("customer_gender"),
@@ -210,10 +208,8 @@ def customer_versions(history: DataFrame, candidates: DataFrame, columnwise: boo
     )
 
     opened = groups.filter("g >= 1")
-    new_keys = opened.filter(F.col("key_id").isNull()).filter("g = 1").select(*KEY, F.col("o.batch").alias("fb"))
-    base_row = h.agg(F.max("customer_id").alias("m")).first()
-    base = max(0, int(base_row["m"])) if base_row["m"] is not None else 0
-    new_ids = assign_dense_ids(new_keys, ["fb", "source_system", "customer_src_id"], "new_id", base).drop("fb")
+    new_keys = folded.filter(F.col("key_id").isNull()).select(*KEY, F.get("events", F.lit(0))["batch"].alias("fb"))
+    new_ids = assign_dense_ids(new_keys, ["fb", "source_system", "customer_src_id"], "new_id", next_id_base(h, "customer_id")).drop("fb")
     opened_rows = opened.join(new_ids, KEY, "left").select(
         F.coalesce("key_id", "new_id").cast("bigint").alias("customer_id"), "customer_src_id",
         F.col("l.name").alias("customer_name"), F.col("l.gender").alias("customer_gender"),
@@ -223,7 +219,7 @@ def customer_versions(history: DataFrame, candidates: DataFrame, columnwise: boo
         F.col("o.eff").alias("insert_dt"), "source_system", "source_entity",
         F.col("o.batch").cast("int").alias("open_batch"), F.col("next_batch").cast("int").alias("close_batch"),
     )
-    versions = untouched.unionByName(touched_rows).unionByName(opened_rows)
+    versions = known_rows.unionByName(opened_rows)
     return CustomerHistory(versions, events)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bazaar import schemas as S
 from bazaar.functions.calendar import calendar_columns
 from bazaar.operators.entities import literal_rows
-from bazaar.operators.keys import assign_dense_ids, next_id_base
+from bazaar.operators.keys import assign_dense_ids, next_id_base, rank_lookup
 
 AUDIT = "insert_dt date, update_dt date, source_system string, source_entity string"
 CALENDAR_START = "1970-01-01"
@@ -25,8 +25,7 @@ def _seed(spark, ddl, row, existing):
     return existing if existing is not None else literal_rows(spark, ddl, [row])
 
 
-def _append(existing: DataFrame, new: DataFrame, surr: str, order: list[str], fresh_dense: bool = False,
-            fresh_seed: bool = False) -> DataFrame:
+def _append(existing: DataFrame, new: DataFrame, surr: str, order: list[str], fresh_dense: bool = False) -> DataFrame:
     """New rows with surrogates continuing after the dimension's largest one, in ``order``.
 
     ``fresh_dense`` says the dimension holds only its unknown member and the single order column is
@@ -34,7 +33,7 @@ def _append(existing: DataFrame, new: DataFrame, surr: str, order: list[str], fr
     """
     if fresh_dense:
         return new.withColumn(surr, F.col(order[0]).cast("bigint"))
-    return assign_dense_ids(new, order, surr, 0 if fresh_seed else next_id_base(existing, surr))
+    return rank_lookup(new, order, surr, next_id_base(existing, surr))
 
 
 def load_dim_categories(spark: SparkSession, categories: DataFrame, existing: DataFrame | None = None):
@@ -53,15 +52,6 @@ def load_dim_categories(spark: SparkSession, categories: DataFrame, existing: Da
     return dim.unionByName(added), added
 
 
-def skipped_categories(categories: DataFrame, dim: DataFrame) -> DataFrame:
-    """Entity rows a category load skips: the name is already in the dimension, or repeats a name
-    earlier in the same load (larger id)."""
-    present = dim.select("category_name").distinct().withColumn("_present", F.lit(True))
-    first_id = categories.groupBy("category_name").agg(F.min("category_id").alias("_first"))
-    j = categories.join(present, "category_name", "left").join(first_id, "category_name")
-    return j.filter(F.col("_present").isNotNull() | (F.col("category_id") > F.col("_first"))).select("category_id", "category_name")
-
-
 def load_dim_payment_methods(spark, payment_methods: DataFrame, existing: DataFrame | None = None):
     """Insert-only copy by normalized id, leaving out the normalized unknown member."""
     ddl = f"payment_method_surr_id bigint, payment_method_src_id string, payment_method_name string, {AUDIT}"
@@ -187,8 +177,8 @@ def mirror_dim_customers(spark, versions: DataFrame, existing: DataFrame | None
         "open_batch", "_id", *key, "customer_name", "customer_gender", "customer_age", "end_dt", "is_active", "insert_dt",
         F.lit(S.NORMALIZED_SYSTEM).alias("source_system"), F.lit("CE_CUSTOMERS_SCD").alias("source_entity"),
     )
-    added = _append(dim, new, "customer_surr_id", ["open_batch", "_id", "start_dt"], fresh_seed=existing is None).drop(
-        "open_batch", "_id")
+    base = 0 if existing is None else next_id_base(dim, "customer_surr_id")
+    added = assign_dense_ids(new, ["open_batch", "_id", "start_dt"], "customer_surr_id", base).drop("open_batch", "_id")
     return kept.unionByName(added), added
 
 

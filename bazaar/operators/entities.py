@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bazaar import schemas as S
 from bazaar.functions.parsing import utc_date
-from bazaar.operators.keys import assign_dense_ids, next_id_base
+from bazaar.operators.keys import rank_lookup, next_id_base
 
 ENTITY_AUDIT = "insert_dt date, update_dt date, source_system string, source_entity string"
 
@@ -47,7 +47,7 @@ def insert_new_members(
     new = firsts.join(existing.select(*key_cols), key_cols, "left_anti")
     if base is None:
         base = next_id_base(existing, id_col)
-    return assign_dense_ids(new, ["first_batch", *key_cols], id_col, base)
+    return rank_lookup(new, ["first_batch", *key_cols], id_col, base)
 
 
 # ---- named entities -------------------------------------------------------------------------

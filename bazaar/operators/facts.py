@@ -14,7 +14,6 @@ from bazaar import schemas as S
 from bazaar.functions.calendar import half_year_label
 from bazaar.functions.parsing import utc_date
 from bazaar.operators.customers import active_version_after
-from bazaar.operators.joins import bounded_broadcast, known_rows
 
 FACT_COLUMNS = [
     "event_dt", "event_minutes", "sale_surr_id", "customer_surr_id", "store_surr_id", "coupon_surr_id",
@@ -46,11 +45,6 @@ def build_fact(sales: DataFrame, versions: DataFrame, dim_customers: DataFrame,
     dp = dim_payment_methods.select(F.col("payment_method_src_id").try_cast("bigint").alias("payment_method_id"), "payment_method_surr_id").filter(
         F.col("payment_method_id").isNotNull()
     )
-    dc, ds, dk, dg, dp = (
-        bounded_broadcast(x, rows=known_rows(src))
-        for x, src in ((dc, dim_customers), (ds, dim_stores), (dk, dim_coupons), (dg, dim_categories),
-                       (dp, dim_payment_methods))
-    )
     j = (
         s.withColumn("_cust_src", F.col("version_customer_id").cast("string"))
         .join(dc, ["_cust_src", "version_start_dt"], "left")
@@ -76,16 +70,3 @@ def build_fact(sales: DataFrame, versions: DataFrame, dim_customers: DataFrame,
         F.col("sale_src_id").alias("business_sale_src_id"), "store_name", "coupon_src_id", "category_name",
         "payment_method_name", "customer_src_id", "version_start_dt",
     )
-
-
-def new_facts(candidates: DataFrame, existing: DataFrame | None) -> DataFrame:
-    """Facts whose sale is not yet in the fact table."""
-    if existing is None:
-        return candidates
-    return candidates.join(existing.select("sale_src_id"), "sale_src_id", "left_anti")
-
-
-def write_fact(fact: DataFrame, path: str, mode: str = "append") -> None:
-    """Write facts partitioned by half-year, date-ordered within each partition."""
-    (fact.select(*FACT_COLUMNS).repartitionByRange("half_year", "event_dt", "event_minutes").sortWithinPartitions("half_year", "event_dt", "event_minutes")
-     .write.mode(mode).partitionBy("half_year").parquet(path))

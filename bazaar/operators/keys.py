@@ -3,7 +3,7 @@
 Rows are range-partitioned on a total order and sorted within partitions. A row's position in
 its partition comes from ``monotonically_increasing_id`` (partition index in the upper bits),
 and partition offsets come from a per-partition count, a table with one row per partition.
-The ranged rows are checkpointed (to the shared checkpoint folder) before they are counted and
+The ranged rows are stored (in the shared checkpoint folder) before they are counted and
 numbered, so both uses read the same partitions even when an executor is lost, and no cache is
 left behind. The order must be total (unique) for the ids to be repeatable.
 """
@@ -13,74 +13,47 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaar.session import ensure_checkpoint_dir
+from bazaar.session import stored
 
 
 _PID, _POS, _OFF = "_k_pid", "_k_pos", "_k_off"
 
 
-SMALL_ROWS = 50_000
-
-
-def assign_dense_ids(df: DataFrame, order: list, id_col: str, base: int | Column = 0,
-                     small_rows: int = SMALL_ROWS) -> DataFrame:
-    """Add ``id_col`` = base + 1-based rank of each row in ``order``.
-
-    A bounded count (it reads at most ``small_rows + 1`` rows) first checks whether the input is
-    small; a proven-small input is numbered by one ordered window in a single task. Larger inputs take
-    the range-partitioned path, which never gathers rows into one task.
-    """
-    spark = df.sparkSession
-    cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    base_col = base if isinstance(base, Column) else F.lit(base)
-    if small_rows and df.limit(small_rows + 1).count() <= small_rows:
-        rank = F.row_number().over(Window.orderBy(*cols))
-        return df.withColumn(id_col, (base_col + rank).cast("bigint"))
-    ensure_checkpoint_dir(spark)
-    n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = (
-        df.repartitionByRange(n, *cols)
-        .sortWithinPartitions(*cols)
+def rank_lookup(df: DataFrame, order: list, id_col: str, base: int | Column = 0) -> DataFrame:
+    """Add ``id_col`` = base + 1-based rank of each row in ``order``, for lookups whose size the business bounds
+    (categories, malls, payment methods): one ordered window numbers them. Tables that grow with the feeds
+    take ``assign_dense_ids``."""
+    rank = F.row_number().over(Window.orderBy(*order))
+    return df.withColumn(id_col, (_column(base) + rank).cast("bigint"))
+
+
+def assign_dense_ids(df: DataFrame, order: list, id_col: str, base: int | Column = 0) -> DataFrame:
+    """Add ``id_col`` = base + 1-based rank of each row in ``order``; no task gets more than its range of rows."""
+    ranged = stored(
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .withColumn(_PID, F.spark_partition_id())
-        .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
-        .checkpoint(eager=True)
-    )
+        .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)), "ranked")
     counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PID, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFF))
     return (
         ranged.join(F.broadcast(offsets), _PID)
-        .withColumn(id_col, (base_col + F.col(_OFF) + F.col(_POS) + 1).cast("bigint"))
+        .withColumn(id_col, (_column(base) + F.col(_OFF) + F.col(_POS) + 1).cast("bigint"))
         .drop(_PID, _POS, _OFF)
     )
 
 
-def next_id_base(existing: DataFrame, id_col: str) -> int:
-    """The larger of 0 and the largest existing id: new ids continue after it."""
-    row = existing.agg(F.max(id_col).alias("m")).first()
-    return max(0, int(row["m"])) if row and row["m"] is not None else 0
+def _column(value: int | Column) -> Column:
+    return value if isinstance(value, Column) else F.lit(value)
 
 
-def assign_hashed_ids(df: DataFrame, group_cols: list[str], key_col: str, id_col: str, base: int = 0,
-                      buckets: int = 1024) -> DataFrame:
-    """Dense ids in a repeatable order that need not mean anything: groups in order, then a 64-bit hash
-    of ``key_col`` (which must be unique within a group), then the key itself.
+def next_id_base(existing: DataFrame, id_col: str) -> Column:
+    """The larger of 0 and the largest existing id, as a scalar subquery: new ids continue after it."""
+    return existing.agg(F.greatest(F.lit(0), F.max(id_col)).cast("bigint").alias("base")).scalar()
 
-    Rows are numbered inside (group, hash bucket) windows; bucket offsets come from a per-bucket count.
-    Hashing spreads every group evenly over the buckets, nothing is sampled, and a recomputed
-    partition gets the same numbers, so no checkpoint is needed.
-    """
-    from bazaar.operators.joins import bounded_broadcast
 
-    h = F.xxhash64(F.col(key_col))
-    d = df.withColumn("_k_h", h).withColumn("_k_b", F.pmod(F.col("_k_h"), F.lit(buckets)))
-    parts = [*group_cols, "_k_b"]
-    counts = d.groupBy(*parts).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(*parts).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bounded_broadcast(counts.select(*parts, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFF)))
-    within = F.row_number().over(Window.partitionBy(*parts).orderBy("_k_h", key_col))
-    return (
-        d.withColumn("_k_r", within).join(offsets, parts)
-        .withColumn(id_col, (F.lit(base) + F.col(_OFF) + F.col("_k_r")).cast("bigint"))
-        .drop("_k_h", "_k_b", "_k_r", _OFF)
-    )
+def number_rows(df: DataFrame, id_col: str, base: int = 0) -> DataFrame:
+    """Distinct ids above ``base`` by task and row, with no order and no shuffle. Call it last before a write: the
+    ids are those of the stored table, and a row computed again may get another one."""
+    return df.withColumn(id_col, F.lit(base) + 1 + F.monotonically_increasing_id())

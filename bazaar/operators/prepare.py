@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from bazaar import schemas as S
 from bazaar.functions.draws import int_draw, unit_draw
-from bazaar.operators.joins import bounded_broadcast
 
 # Centre of the district coordinates (degrees north, east) and the relative spread around it.
 LAT_CENTRE, LAT_SPREAD = 41.015137, 0.001
@@ -25,8 +24,8 @@ OPENING_SECONDS, OPEN_SPAN_SECONDS = 8 * 3600, 15 * 3600
 
 def enrich_by_mapping(source: DataFrame, malls: DataFrame, points: DataFrame) -> DataFrame:
     """Company and district by mall, coordinates by district; a miss gives nulls, never drops a row."""
-    m = bounded_broadcast(malls.select("shopping_mall", "company_name", "district"))
-    p = bounded_broadcast(points.select("district", "lat", "long"))
+    m = malls.select("shopping_mall", "company_name", "district")
+    p = points.select("district", "lat", "long")
     return source.join(m, "shopping_mall", "left").join(p, "district", "left")
 
 

@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar import schemas as S
-from bazaar.operators.joins import bounded_broadcast, known_rows
-from bazaar.operators.keys import assign_hashed_ids
 
 SALE_COLUMNS = [
     "sale_id", "origin_system", "sale_src_id", "event_dt", "customer_src_id", "store_name", "coupon_src_id",
@@ -38,7 +36,7 @@ def sale_rows(valid_invoices: DataFrame, valid_cards: DataFrame) -> DataFrame:
         F.col("discount").alias("discount_liras"), F.col("costs").alias("cost_liras"),
         F.col("revenue").alias("revenue_liras"),
         (F.col("price") * F.col("quantity")).cast(S.MONEY).alias("payment_amount_liras"),
-        F.to_json("raw").alias("raw_key"), S.BATCH_ID, S.REFRESH_DT,
+        S.BATCH_ID, S.REFRESH_DT,
     )
     card = valid_cards.select(
         F.lit(S.CARD_ORIGIN).alias("origin_system"), F.lit(S.CARD_SYSTEM).alias("source_system"),
@@ -48,23 +46,16 @@ def sale_rows(valid_invoices: DataFrame, valid_cards: DataFrame) -> DataFrame:
         _na("payment_method").alias("payment_method_name"),
         F.lit(-1).cast("smallint").alias("quantity_cnt"), m1.alias("price_liras"), m1.alias("discount_liras"),
         m1.alias("cost_liras"), m1.alias("revenue_liras"), F.col("payment_amount").alias("payment_amount_liras"),
-        F.to_json("raw").alias("raw_key"), S.BATCH_ID, S.REFRESH_DT,
+        S.BATCH_ID, S.REFRESH_DT,
     )
     return inv.unionByName(card)
 
 
-def key_sales(rows: DataFrame, base: int = 0) -> DataFrame:
-    """Assign ``sale_id`` continuing after ``base``: by batch and origin, then a repeatable hash order
-    of the raw row (see ``keys.assign_hashed_ids``)."""
-    return assign_hashed_ids(rows, [S.BATCH_ID, "origin_system"], "raw_key", "sale_id", base)
-
-
 def resolve_entity_ids(sales: DataFrame, stores, coupons, categories, payment_methods, customer_ids) -> DataFrame:
     """Attach the five normalized ids by the row's own feed; a miss becomes -1.
 
-    ``customer_ids`` maps (customer_src_id, source_system) to the durable customer id. Each lookup is
-    broadcast when a bounded count proves it small, so the sales side is not shuffled per join;
-    a larger lookup (customers grow with the data) is joined by shuffle instead.
+    ``customer_ids`` maps (customer_src_id, source_system) to the durable customer id. The tables are stored, so
+    Spark knows their sizes and picks each join by them: small lookups don't shuffle the sales.
     """
     cust_system = F.when(F.col("source_system") == S.INVOICE_SYSTEM, F.lit(S.INVOICE_SYSTEM)).otherwise(F.lit(S.WORK_SYSTEM))
     st = stores.select(F.col("store_src_id").alias("store_name"), "source_system", "store_id")
@@ -72,10 +63,6 @@ def resolve_entity_ids(sales: DataFrame, stores, coupons, categories, payment_me
     ct = categories.select(F.col("category_src_id").alias("category_name"), "category_id")
     pm = payment_methods.select(F.col("payment_method_src_id").alias("payment_method_name"), "source_system", "payment_method_id")
     cu = customer_ids.select(F.col("customer_src_id"), F.col("source_system").alias("customer_system"), "customer_id")
-    st, cp, ct, pm, cu = (
-        bounded_broadcast(x, rows=known_rows(src))
-        for x, src in ((st, stores), (cp, coupons), (ct, categories), (pm, payment_methods), (cu, customer_ids))
-    )
     out = (
         sales.withColumn("customer_system", cust_system)
         .join(st, ["store_name", "source_system"], "left")
@@ -93,7 +80,7 @@ def pending_rows(sales_rows: DataFrame, marks: DataFrame) -> DataFrame:
     """Rows whose ``refresh_dt`` is strictly after their feed's mark; a feed with no mark takes everything."""
     m = marks.select(F.col("src_table_name").alias("origin_system"), F.col("latest_load_ts").alias("_mark"))
     m = m.groupBy("origin_system").agg(F.max("_mark").alias("_mark"))
-    j = sales_rows.join(bounded_broadcast(m), "origin_system", "left")
+    j = sales_rows.join(m, "origin_system", "left")
     return j.filter(F.col("_mark").isNull() | (F.col(S.REFRESH_DT) > F.col("_mark"))).drop("_mark")
 
 

@@ -87,6 +87,5 @@ def typed_cards(checked: DataFrame) -> DataFrame:
         F.col("timestamp").alias("timestamp_text"),
         strict_timestamp("timestamp").alias("event_dt"),
         F.col("payment_amount").try_cast(S.MONEY).alias("payment_amount"),
-        F.struct(*S.CARD_COLUMNS).alias("raw"),
         S.BATCH_ID, S.REFRESH_DT,
     )

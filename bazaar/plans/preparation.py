@@ -73,7 +73,7 @@ def prepare_source_feeds(spark: SparkSession, root: str, seed: int = DEFAULT_SEE
     rates = T.read_table(spark, root, "coupon_rates").select(F.col("coupon_id").cast("int").alias("coupon_id"), "rate")
     s = P.enrich_by_mapping(src, T.read_table(spark, root, "mall_directory"), T.read_table(spark, root, "district_points"))
     s = P.sampled_attributes(s, seed)
-    s = s.join(F.broadcast(rates), "coupon_id", "left")
+    s = s.join(rates, "coupon_id", "left")
     s = P.derive_measures(s, COST_FACTOR)
     s = P.normalize_timestamps(s, seed)
     s = P.replicate_and_rekey(s, "ordinal", n, copies)

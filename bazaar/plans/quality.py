@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from bazaar import schemas as S
 from bazaar.operators import audits as A
-from bazaar.operators.joins import bounded_broadcast
 from bazaar.plans.replay import Warehouse
 from bazaar.sources import tables as T
 
@@ -45,9 +44,9 @@ def count_duplicated_keys(spark: SparkSession, root: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     """Feed values with no parent in the lookups (nulls are never orphans)."""
     inv, card = T.invoice_feed(spark, root), T.card_feed(spark, root)
-    malls = bounded_broadcast(T.read_table(spark, root, "mall_directory").select("shopping_mall"))
-    districts = bounded_broadcast(T.read_table(spark, root, "district_points").select("district"))
-    coupons = bounded_broadcast(
+    malls = T.read_table(spark, root, "mall_directory").select("shopping_mall")
+    districts = T.read_table(spark, root, "district_points").select("district")
+    coupons = (
         T.read_table(spark, root, "coupon_rates").select(F.col("coupon_id").cast("string").alias("coupon_id"))
     )
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar import schemas as S
@@ -19,11 +19,11 @@ from bazaar.operators import customers as C
 from bazaar.operators import dimensions as D
 from bazaar.operators import entities as E
 from bazaar.operators import facts as FT
-from bazaar.operators.joins import remember_rows
+from bazaar.operators.keys import number_rows
 from bazaar.operators import sales as SL
 from bazaar.operators import staging as ST
 from bazaar.operators import validation as V
-from bazaar.session import scratch_dir
+from bazaar.session import stored
 from bazaar.sources import tables as T
 
 
@@ -104,10 +104,7 @@ class Warehouse:
         and read it back: this cuts the lineage, and later scans prune columns and push filters."""
         if not self.materialize:
             return df
-        path = scratch_dir(self.spark, f"replay-{name}")
-        seen = Observation(f"rows-{name}")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-        return remember_rows(self.spark.read.parquet(path), seen.get["rows"])
+        return stored(df, f"replay-{name}")
 
     @cached_property
     def checked_invoices(self) -> DataFrame:
@@ -200,10 +197,9 @@ class Warehouse:
     def sales(self) -> DataFrame:
         """All valid staged rows of both feeds, keyed (the full rebuild of sales)."""
         rows = SL.sale_rows(self.valid_invoices, self.valid_cards)
-        keyed = SL.key_sales(rows)
         cust_ids = self.customer_versions.groupBy(*C.KEY).agg(F.max("customer_id").alias("customer_id"))
-        resolved = SL.resolve_entity_ids(keyed, self.stores, self.coupons, self.categories, self.payment_methods, cust_ids)
-        return self._keep(resolved.drop("raw_key"), "sales")
+        resolved = SL.resolve_entity_ids(rows, self.stores, self.coupons, self.categories, self.payment_methods, cust_ids)
+        return self._keep(number_rows(resolved, "sale_id"), "sales")
 
     # ---- mart ---------------------------------------------------------------------------------------
     @cached_property

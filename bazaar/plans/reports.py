@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bazaar import schemas as S
-from bazaar.operators.joins import bounded_broadcast
 from bazaar.operators.ranking import top_k_per_group
 from bazaar.plans.replay import CHECKED_CARDS_SQL, CHECKED_INVOICES_SQL, Warehouse
 from bazaar.session import scratch_dir
@@ -136,7 +135,7 @@ def late_rows_per_delivery(spark: SparkSession, root: str) -> DataFrame:
     )
     before = Window.partitionBy("feed").orderBy(S.BATCH_ID).rowsBetween(Window.unboundedPreceding, -1)
     marks = per.withColumn("watermark", F.max("max_event").over(before))
-    late = rows.join(bounded_broadcast(marks.select("feed", S.BATCH_ID, "watermark")), ["feed", S.BATCH_ID]).groupBy(
+    late = rows.join(marks.select("feed", S.BATCH_ID, "watermark"), ["feed", S.BATCH_ID]).groupBy(
         "feed", S.BATCH_ID
     ).agg(F.count(F.when(F.col("event_dt") < F.col("watermark"), F.lit(1))).alias("late_rows"))
     return marks.join(late, ["feed", S.BATCH_ID]).select("feed", S.BATCH_ID, "rows", "late_rows", "min_event", "max_event")
@@ -290,7 +289,7 @@ def verify_invoice_measures(spark: SparkSession, root: str) -> DataFrame:
     from bazaar.sources import tables as T
 
     v = _valid_invoices(spark, root)
-    rates = bounded_broadcast(
+    rates = (
         T.read_table(spark, root, "coupon_rates").select(F.col("coupon_id").alias("_code"), F.col("rate"))
     )
     j = v.withColumn("_code", F.col("coupon_id").try_cast("bigint")).join(rates, "_code", "left")
