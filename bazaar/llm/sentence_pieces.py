@@ -44,6 +44,7 @@ class SentencePieces:
             self.texts[i] = piece.replace(MARK, " ").encode()
         for b, i in enumerate(self.bytes):
             self.texts[i] = bytes([b])
+        self.encoded = {piece: np.array([i], "<i4").tobytes() for piece, i in self.ids.items()}
         self.apart: dict[int, bool] = {}
         self.known: dict[str, bytes] = {"": b""}
 
@@ -61,8 +62,7 @@ class SentencePieces:
 
     def _id(self, piece: str) -> bytes:
         """A piece as ids; a character outside the vocabulary as those of its bytes."""
-        ids = [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode("utf-8")]
-        return np.array(ids, "<i4").tobytes()
+        return self.encoded.get(piece) or np.array([self.bytes[b] for b in piece.encode("utf-8")], "<i4").tobytes()
 
     def segment(self, words: list[str]) -> dict[str, bytes]:
         """Ids of each distinct word, which may have the mark as its first character only."""
@@ -75,7 +75,8 @@ class SentencePieces:
                 shared += 1
             del pieces[shared + 1 :], codes[shared + 1 :], encoded[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
+                # exactly one last piece stays apart from what stands before it; it's mostly a short one
+                for start in range(end - 1, max(0, end - longest) - 1, -1):
                     piece = word[start:end]
                     code = ids.get(piece)
                     if code is None:
