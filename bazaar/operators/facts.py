@@ -70,3 +70,9 @@ def build_fact(sales: DataFrame, versions: DataFrame, dim_customers: DataFrame,
         F.col("sale_src_id").alias("business_sale_src_id"), "store_name", "coupon_src_id", "category_name",
         "payment_method_name", "customer_src_id", "version_start_dt",
     )
+
+
+def write_fact(fact: DataFrame, path: str, mode: str = "append") -> None:
+    """Write facts partitioned by half-year, date-ordered within each file; a large half-year takes many tasks."""
+    (fact.select(*FACT_COLUMNS).repartitionByRange("half_year", "event_dt", "event_minutes").sortWithinPartitions("half_year", "event_dt", "event_minutes")
+     .write.mode(mode).partitionBy("half_year").parquet(path))
