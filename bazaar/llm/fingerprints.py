@@ -30,7 +30,7 @@ def shingle_hashes(text: Column, size: int = 5) -> Column:
     trimmed = F.btrim(F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER), F.lit(SPACE))
 
     def runs(words: Column) -> Column:
-        return F.when(F.size(words) <= size, F.array(F.xxhash64(F.array_join(words, " ")))).otherwise(F.transform(
+        return F.when(F.size(words) < size, F.array(F.xxhash64(F.array_join(words, " ")))).otherwise(F.transform(
             F.sequence(F.lit(0), F.size(words) - size), lambda i: F.xxhash64(*(F.get(words, i + j) for j in range(size)))))
 
     return let(trimmed, lambda t: F.when(t == "", F.array().cast("array<bigint>")).otherwise(

@@ -12,8 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm import (chunk_dedup, curve_shards, fingerprints, line_dedup, near_dedup, packed_ids, pivot_index,
-                        quality, sentence_pieces, sequence_packing)
+from bazaar.llm import (chunk_dedup, curve_shards, fingerprints, line_dedup, near_dedup, packed_ids, phrases, pivot_index,
+                        quality, sentence_pieces, sequence_packing, toxicity)
 from bazaar.session import scratch_dir
 from bazaar.sources.tables import read_table
 
@@ -110,3 +110,16 @@ def sentence_piece_ids(spark: SparkSession, root: str) -> DataFrame:
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoded = sentence_pieces.encode_documents(docs, model)
     return encoded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def top_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 best phrases of two to four words in each language, with the counts behind their scores."""
+    return phrases.collocations(read_table(spark, root, "documents").select("lang", "text"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, from a model that learned on the other four fifths of the labels."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs, read_table(spark, root, "labels"), "toxic", ~_held_out())
+    return toxicity.score(docs, model).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

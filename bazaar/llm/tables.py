@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import itertools
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -18,6 +20,19 @@ def kept(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextlib.contextmanager
+def briefly_kept(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like ``kept``, for use inside a ``with`` block: the files written here go at its end."""
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def partitions(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
@@ -67,6 +82,29 @@ def by_row(df: DataFrame, function: Callable[..., Iterable[tuple]], schema: str,
     return df.mapInArrow(run, schema)
 
 
+def by_run(df: DataFrame, function: Callable[[object, Iterator[tuple]], Iterable[tuple]], schema: str, rows: int = 4096) -> DataFrame:
+    """Apply a function to each run of neighbouring rows that share the first column.
+
+    It gets that value and the rows, which it may read one by one, and yields output tuples. The partitions of ``df``
+    must be sorted by the first column, and a value must not stand in two of them.
+    """
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    arrow = to_arrow_schema(df.sparkSession.createDataFrame([], schema).schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = (row for batch in batches for part in _slices(batch, rows) for row in zip(*(c.to_pylist() for c in part.columns)))
+        results = itertools.chain.from_iterable(function(key, run) for key, run in itertools.groupby(values, lambda row: row[0]))
+        while out := list(itertools.islice(results, rows)):
+            yield record_batch(out, arrow)
+
+    return df.mapInArrow(run, schema)
+
+
+def _slices(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
 def record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(values, field.type) for values, field in zip(zip(*rows), schema)], schema=schema)

@@ -70,8 +70,10 @@ class WordTokens:
         return ids
 
     def _learn(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of new words. Marks at a word's end are tokens apart from the letters before them."""
-        parts = {word: (core, word[len(core) :]) for word in words if (core := word.rstrip(_MARKS)) != word and core.isalpha()}
+        """Ids of new words. Marks at a word's end are tokens apart from the letters before them; where lower case adds
+        a sign to a letter, the sign joins the marks, and the word is left whole."""
+        parts = {word: (core, word[len(core) :]) for word in words
+                 if (core := word.rstrip(_MARKS)) != word and core.isalpha() and core.lower().isalpha()}
         asked = dict.fromkeys(x for word in words for x in parts.get(word, (word,)) if x not in self.known)
         plain = [x for x in asked if x.isalpha() and x == x.lower()]  # one run of letters each
         ids = np.array(self._ask(["\n".join(plain)])[0], "<u4")

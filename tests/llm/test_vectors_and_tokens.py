@@ -31,6 +31,17 @@ def test_word_ids_equal_the_library():
         assert ids.tolist() == library.encode(text or "", add_special_tokens=False).ids
 
 
+def test_word_ids_of_random_texts_equal_the_library():
+    path, draw = folder("word_bpe_49k.json"), random.Random(8)
+    library, words = Tokenizer.from_file(path), WordTokens(path)
+    common = "aeinrstIİıŞçğé.,;:!?.,!  \n'-0127"
+    letters = [common, common, "".join(map(chr, range(0x20, 0x250))), "".join(map(chr, range(0x300, 0x600))), "".join(map(chr, range(0x1E00, 0x2100)))]
+    texts = ["BELEDİYESİ. İ! aİ?", *("".join(draw.choice(draw.choice(letters)) for _ in range(draw.randint(1, 60))) for _ in range(10_000))]
+    wanted = library.encode_batch(texts, add_special_tokens=False)
+    differ = [text for text, ids, want in zip(texts, words.encode(pa.array(texts)), wanted) if ids.tolist() != want.ids]
+    assert not differ
+
+
 def test_sentence_pieces_equal_the_library_and_decode():
     pieces = SentencePieces(folder("piece_bpe_32k.model"))
     for text, ids in zip(ODD, pieces.encode(pa.array(ODD))):
