@@ -90,8 +90,7 @@ def _in_shards(size: int, shorter: Broadcast | None):
 
         def counted(shard: int) -> pa.RecordBatch:
             hashes, counts = np.unique(np.concatenate(held.pop(shard)), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(np.full(hashes.size, shard, np.int32)), pa.array(hashes.view(np.int64)), pa.array(counts)],
-                                              names=["shard", "hash", "count"])
+            return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], names=["hash", "count"])
 
         for lang, shard, raw in _texts(batches):
             words = _Words(raw, lang)
@@ -99,7 +98,8 @@ def _in_shards(size: int, shorter: Broadcast | None):
             if shorter is not None:
                 passed = _marked(shorter.value, words.phrases(size - 1)[1])
                 at = at[passed[at] & passed[at + 1]]
-            held.setdefault(shard, []).append(hashes[at])
+            # 48 bits of the hash tell phrases apart well enough, and the shard takes the rest
+            held.setdefault(shard, []).append(hashes[at] >> np.uint64(16) << np.uint64(16) | np.uint64(shard))
             if sum(part.size for parts in held.values() for part in parts) > HELD:
                 yield from map(counted, list(held))
         yield from map(counted, list(held))
@@ -145,20 +145,21 @@ def _counts(lang: str, size: int, phrases: list[bytes], counts: np.ndarray) -> p
                                       names=["lang", "size", "phrase", "count"])
 
 
-def frequent_phrases(docs: DataFrame, support: int = 30, shards: int = 6) -> DataFrame:
+def frequent_phrases(docs: DataFrame, support: int = 30, shards: int = 2) -> DataFrame:
     """Phrases of 1 to 4 words with ``support`` occurrences or more: lang, size, phrase (joined by spaces) and count.
 
     ``docs``: lang and text. A to Z count in lower case. Marks (``.,;:!?``) and line ends cut a text into pieces, spaces and
     tabs cut these into words, and a phrase lies inside a piece. Overlapping occurrences all count, as do those in repeated
     rows. A null text is empty; a null lang is ``und``. A row of size 0 holds the number of all words of a language.
+    Fewer ``shards`` mean a higher support in each, and so fewer candidates; each shard is spread over many tasks anyway.
     """
     spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
     own = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.pmod(F.xxhash64(text), F.lit(shards)).cast("int").alias("shard"), text.alias("text"))
     bitmaps: list[Broadcast] = []
     for size in range(1, MOST_WORDS + 1):
-        found = own.mapInArrow(_in_shards(size, bitmaps[-1] if bitmaps else None), "shard int, hash long, count long")
-        passed = found.groupBy("shard", "hash").agg(F.sum("count").alias("count")).where(F.col("count") >= -(-support // shards))
+        found = own.mapInArrow(_in_shards(size, bitmaps[-1] if bitmaps else None), "hash long, count long")
+        passed = found.groupBy("hash").agg(F.sum("count").alias("count")).where(F.col("count") >= -(-support // shards))
         bitmaps.append(spark.sparkContext.broadcast(_bitmap(passed)))
     counts = own.withColumn("shard", F.lit(0)).mapInArrow(_everywhere(bitmaps), "lang string, size int, phrase string, count long")
     return counts.groupBy("lang", "size", "phrase").agg(F.sum("count").alias("count")).where((F.col("count") >= support) | (F.col("size") == 0))
