@@ -99,11 +99,17 @@ def _differs(acc: Column, x: Column, columnwise: bool) -> Column:
 
 
 def _history_by_key(history: DataFrame) -> DataFrame:
-    """Per key, its id and its active row ``A`` with the latest start (ties: larger id, then the rest of the row)."""
+    """Per key, its active row ``A`` with the latest start (ties: larger id, then the rest of the row), and the id that
+    new versions take: that row's, or the latest row's of a key without an active one."""
     row = F.struct("start_dt", "customer_id", "customer_name", "customer_gender", "customer_age", "end_dt", "insert_dt",
                    "source_entity", "is_active")
-    return history.groupBy(*KEY).agg(
-        F.max(F.when(F.col("is_active") == "Y", row)).alias("A"), F.max("customer_id").alias("key_id"))
+    active = F.max(F.when(F.col("is_active") == "Y", row))
+    return history.groupBy(*KEY).agg(active.alias("A"), F.coalesce(active["customer_id"], F.max(row)["customer_id"]).alias("key_id"))
+
+
+def current_ids(versions: DataFrame) -> DataFrame:
+    """The durable ``customer_id`` of each key, which its sales take; see ``_history_by_key``."""
+    return _history_by_key(versions).select(*KEY, F.col("key_id").alias("customer_id"))
 
 
 def _fold(columnwise: bool, lag_days: int):

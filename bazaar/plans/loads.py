@@ -316,18 +316,12 @@ def load_dim_customers(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse.of(spark, root).dim_customers.select(*D.CUSTOMER_DIM_COLUMNS)
 
 
-FACT_REPORT_COLUMNS = [
-    "sale_src_id", "origin_system", "event_dt", "event_minutes", "store_name", "coupon_src_id", "category_name",
-    "payment_method_name", "customer_src_id", "customer_version_start", "quantity_cnt", "fct_price_liras",
-    "fct_discount_liras", "fct_cost_liras", "fct_revenue_liras", "fct_payment_amount_liras", "half_year",
-]
-
-
 def load_sales_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The fact, one row per sale, described by the sale's texts and its customer version's start."""
+    """The fact, one row per sale, described by the sale's texts and its customer version's start. ``sale_src_id`` is the
+    normalized sale id as text, ``invoice_no`` the number on the invoice (n.a. for card rows)."""
     f = Warehouse.of(spark, root).fact
     return f.select(
-        F.col("business_sale_src_id").alias("sale_src_id"), "origin_system", "event_dt", "event_minutes", "store_name",
+        "sale_src_id", F.col("business_sale_src_id").alias("invoice_no"), "origin_system", "event_dt", "event_minutes", "store_name",
         "coupon_src_id", "category_name", "payment_method_name", "customer_src_id",
         F.col("version_start_dt").alias("customer_version_start"), "quantity_cnt", "fct_price_liras",
         "fct_discount_liras", "fct_cost_liras", "fct_revenue_liras", "fct_payment_amount_liras", "half_year",

@@ -197,7 +197,7 @@ class Warehouse:
     def sales(self) -> DataFrame:
         """All valid staged rows of both feeds, keyed (the full rebuild of sales)."""
         rows = SL.sale_rows(self.valid_invoices, self.valid_cards)
-        cust_ids = self.customer_versions.groupBy(*C.KEY).agg(F.max("customer_id").alias("customer_id"))
+        cust_ids = C.current_ids(self.customer_versions)
         resolved = SL.resolve_entity_ids(rows, self.stores, self.coupons, self.categories, self.payment_methods, cust_ids)
         return self._keep(number_rows(resolved, "sale_id"), "sales")
 

@@ -33,6 +33,18 @@ def test_an_unchanged_customer_keeps_one_active_version(spark, columnwise, lag):
     assert closed.end_dt == run - dt.timedelta(days=lag) and closed.close_batch == 1
 
 
+def test_a_new_version_takes_the_id_of_the_active_one(spark):
+    early, late, run = dt.date(2021, 1, 1), dt.date(2021, 5, 1), dt.date(2022, 1, 10)
+    closed = lambda row: (*row[:6], late, "N", *row[8:])
+    history = spark.createDataFrame([
+        closed(_version(9, "C1", "ANA", early)), _version(3, "C1", "ANA B", late),
+        closed(_version(8, "C2", "EVE", early)), closed(_version(4, "C2", "EVE B", late))], HISTORY)
+    new = [(code, S.WORK_SYSTEM, S.WORK_ENTITY, 1, run, "NEW", "Female", 30) for code in ("C1", "C2", "C3")]
+    versions = C.customer_versions(history, spark.createDataFrame(new, CANDIDATES)).versions
+    assert {r.customer_src_id: r.customer_id for r in versions.where("customer_name = 'NEW'").collect()} == {"C1": 3, "C2": 4, "C3": 10}
+    assert {r.customer_src_id: r.customer_id for r in C.current_ids(versions).collect()} == {"C1": 3, "C2": 4, "C3": 10}
+
+
 def test_ids_continue_after_the_largest_one(spark):
     existing = spark.createDataFrame([(-1,), (7,)], "id bigint")
     new = spark.createDataFrame([(c,) for c in "dbca"], "k string").repartition(3)
