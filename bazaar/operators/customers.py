@@ -229,6 +229,12 @@ def customer_versions(history: DataFrame, candidates: DataFrame, columnwise: boo
     return CustomerHistory(versions, events)
 
 
+def active_now(versions: DataFrame) -> DataFrame:
+    """``versions`` as if every delivery came after the last load, so that all sales find the version active today."""
+    return versions.withColumns({
+        "open_batch": F.lit(0), "close_batch": F.when(F.col("is_active") == "Y", F.lit(None)).otherwise(F.lit(0)).cast("int")})
+
+
 def active_version_after(versions: DataFrame, keys: DataFrame) -> DataFrame:
     """For (customer_src_id, source_system, batch_id) rows, the version active right after that
     delivery's load: ``customer_id`` and ``version_start_dt`` (latest start when several are active)."""

@@ -72,7 +72,12 @@ def build_fact(sales: DataFrame, versions: DataFrame, dim_customers: DataFrame,
     )
 
 
+def in_date_order(fact: DataFrame) -> DataFrame:
+    """The stored columns, laid out by half-year and date; a large half-year takes many tasks."""
+    order = ["half_year", "event_dt", "event_minutes"]
+    return fact.select(*FACT_COLUMNS).repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def write_fact(fact: DataFrame, path: str, mode: str = "append") -> None:
-    """Write facts partitioned by half-year, date-ordered within each file; a large half-year takes many tasks."""
-    (fact.select(*FACT_COLUMNS).repartitionByRange("half_year", "event_dt", "event_minutes").sortWithinPartitions("half_year", "event_dt", "event_minutes")
-     .write.mode(mode).partitionBy("half_year").parquet(path))
+    """Write facts partitioned by half-year, date-ordered within each file."""
+    in_date_order(fact).write.mode(mode).partitionBy("half_year").parquet(path)

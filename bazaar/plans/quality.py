@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from bazaar import schemas as S
 from bazaar.operators import audits as A
 from bazaar.plans.replay import Warehouse
+from bazaar.session import scratch_dir
 from bazaar.sources import tables as T
+from bazaar.sources.stored import StoredTables
 
 INPUT_TABLES = ["invoice_lines", "card_payments", "shopping_source", "customer_history", "mall_directory",
                 "district_points", "coupon_rates", "load_marks"]
@@ -88,36 +90,43 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- warehouse audits ------------------------------------------------------------------------------
 
-def _duplicate_rules(w: Warehouse) -> list[tuple[str, DataFrame, list[str]]]:
-    v = w.customer_versions
-    return [
-        ("ce_categories", w.categories, ["category_src_id", "source_system"]),
-        ("ce_coupons", w.coupons, ["coupon_src_id", "source_system"]),
-        ("ce_companies", w.companies, ["company_src_id", "source_system"]),
-        ("ce_districts", w.districts, ["district_src_id", "source_system"]),
-        ("ce_payment_methods", w.payment_methods, ["payment_method_src_id", "source_system"]),
-        ("ce_stores", w.stores, ["store_src_id", "source_system"]),
-        ("ce_customers_scd", v, ["customer_src_id", "source_system", "end_dt"]),
-        ("ce_sales", w.sales, ["sale_src_id", "event_dt", "customer_id", "store_id", "source_system"]),
-        ("dim_categories", w.dim_categories, ["category_src_id", "category_name"]),
-        ("dim_customers_scd", w.dim_customers, ["customer_src_id", "end_dt"]),
-        ("dim_coupons", w.dim_coupons, ["coupon_src_id"]),
-        ("dim_payment_methods", w.dim_payment_methods, ["payment_method_src_id"]),
-        ("dim_stores", w.dim_stores, ["store_src_id", "store_name"]),
-        ("fct_sales_minutes", w.fact, ["sale_src_id"]),
-    ]
+#: Columns that must be unique in each warehouse table.
+UNIQUE_KEYS = {
+    "ce_categories": ["category_src_id", "source_system"],
+    "ce_coupons": ["coupon_src_id", "source_system"],
+    "ce_companies": ["company_src_id", "source_system"],
+    "ce_districts": ["district_src_id", "source_system"],
+    "ce_payment_methods": ["payment_method_src_id", "source_system"],
+    "ce_stores": ["store_src_id", "source_system"],
+    "ce_customers_scd": ["customer_src_id", "source_system", "end_dt"],
+    "ce_sales": ["sale_src_id", "event_dt", "customer_id", "store_id", "source_system"],
+    "dim_categories": ["category_src_id", "category_name"],
+    "dim_customers_scd": ["customer_src_id", "end_dt"],
+    "dim_coupons": ["coupon_src_id"],
+    "dim_payment_methods": ["payment_method_src_id"],
+    "dim_stores": ["store_src_id", "store_name"],
+    "fct_sales_minutes": ["sale_src_id"],
+}
+
+
+def _audited_tables(w: Warehouse) -> dict[str, DataFrame]:
+    return {
+        "ce_categories": w.categories, "ce_coupons": w.coupons, "ce_companies": w.companies, "ce_districts": w.districts,
+        "ce_payment_methods": w.payment_methods, "ce_stores": w.stores, "ce_customers_scd": w.customer_versions, "ce_sales": w.sales,
+        "dim_categories": w.dim_categories, "dim_customers_scd": w.dim_customers, "dim_coupons": w.dim_coupons,
+        "dim_payment_methods": w.dim_payment_methods, "dim_stores": w.dim_stores, "fct_sales_minutes": w.fact,
+    }
 
 
-def audit_duplicates_of(w: Warehouse) -> DataFrame:
-    return A.union_all([
-        A.duplicated_keys(df, keys).select(F.lit(name).alias("table_name"), F.col("duplicated_keys").alias("duplicate_keys"))
-        for name, df, keys in _duplicate_rules(w)
-    ])
+def _registry(spark: SparkSession, registry_dir: str | None) -> StoredTables:
+    return StoredTables(spark, registry_dir or scratch_dir(spark, "audits"))
 
 
-def audit_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    """Duplicated keys in the fourteen warehouse tables after loading every delivery."""
-    return audit_duplicates_of(Warehouse.of(spark, root))
+def audit_duplicates(spark: SparkSession, root: str, registry_dir: str | None = None) -> DataFrame:
+    """Duplicated keys in the fourteen warehouse tables after loading every delivery, stored in the audit registry."""
+    registry = _registry(spark, registry_dir)
+    A.record_audits(registry, {"unq_tests": A.duplicate_counts(_audited_tables(Warehouse.of(spark, root)), UNIQUE_KEYS)})
+    return registry.read("unq_tests_results")
 
 
 def audit_data_loss_of(w: Warehouse) -> DataFrame:
@@ -172,18 +181,18 @@ def audit_data_loss_of(w: Warehouse) -> DataFrame:
     return rows.withColumn("lost_rows", F.greatest(F.col("expected") - F.col("actual"), F.lit(0)).cast("bigint"))
 
 
-def audit_data_loss(spark: SparkSession, root: str) -> DataFrame:
-    """Expected rows from staging versus actual rows, per warehouse table; the shortfall is lost."""
-    return audit_data_loss_of(Warehouse.of(spark, root))
+def audit_data_loss(spark: SparkSession, root: str, registry_dir: str | None = None) -> DataFrame:
+    """Expected rows from staging versus actual rows, per warehouse table; the shortfall is lost. Stored in the audit registry."""
+    registry = _registry(spark, registry_dir)
+    A.record_audits(registry, {"lost_data_tests": audit_data_loss_of(Warehouse.of(spark, root))})
+    return registry.read("lost_data_tests_results")
 
 
-def audit_status(spark: SparkSession, root: str) -> DataFrame:
-    """Each registered audit Green when its counts sum to zero, else Red."""
+def audit_status(spark: SparkSession, root: str, registry_dir: str | None = None) -> DataFrame:
+    """Run both audits: each is Green when its counts sum to zero, else Red. The registry keeps counts, status and run time."""
     w = Warehouse.of(spark, root)
-    unq = audit_duplicates_of(w).agg(F.sum("duplicate_keys").alias("total")).select(F.lit("unq_tests").alias("test_name"), "total")
-    lost = audit_data_loss_of(w).agg(F.sum("lost_rows").alias("total")).select(F.lit("lost_data_tests").alias("test_name"), "total")
-    totals = unq.unionByName(lost).withColumn("total", F.coalesce(F.col("total"), F.lit(0)).cast("bigint"))
-    return A.status_of(totals)
+    audits = {"unq_tests": A.duplicate_counts(_audited_tables(w), UNIQUE_KEYS), "lost_data_tests": audit_data_loss_of(w)}
+    return A.record_audits(_registry(spark, registry_dir), audits).select("test_name", "total", "status")
 
 
 def check_join_fanout(spark: SparkSession, root: str) -> DataFrame:

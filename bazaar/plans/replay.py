@@ -58,10 +58,12 @@ class Warehouse:
 
     _loaded: dict = {}
 
-    def __init__(self, spark: SparkSession, root: str, materialize: bool = True):
+    def __init__(self, spark: SparkSession, root: str, materialize: bool = True, staged: tuple[DataFrame, DataFrame] | None = None):
+        """``staged``: invoice and card staging to build from, in place of all deliveries of the feeds."""
         self.spark = spark
         self.root = root
         self.materialize = materialize
+        self._staged = staged
 
     @classmethod
     def of(cls, spark: SparkSession, root: str) -> "Warehouse":
@@ -93,11 +95,11 @@ class Warehouse:
     # ---- staging and validation --------------------------------------------------------------
     @cached_property
     def staged_invoices(self) -> DataFrame:
-        return ST.stage_all(self.invoice_feed, S.INVOICE_COLUMNS)
+        return self._staged[0] if self._staged else ST.stage_all(self.invoice_feed, S.INVOICE_COLUMNS)
 
     @cached_property
     def staged_cards(self) -> DataFrame:
-        return ST.stage_all(self.card_feed, S.CARD_COLUMNS)
+        return self._staged[1] if self._staged else ST.stage_all(self.card_feed, S.CARD_COLUMNS)
 
     def _keep(self, df: DataFrame, name: str = "layer") -> DataFrame:
         """Write a layer many later steps read as a Parquet table under the shared checkpoint folder

@@ -16,7 +16,8 @@ from bazaar.session import scratch_dir
 
 
 def _valid_invoices(spark, root) -> DataFrame:
-    return Warehouse(spark, root, materialize=False).valid_invoices
+    """Valid invoice rows, each once, from the session's stored staging."""
+    return Warehouse.of(spark, root).valid_invoices
 
 
 def _money_sum(c) -> F.Column:
@@ -100,7 +101,7 @@ def payment_mix_by_mall(spark: SparkSession, root: str) -> DataFrame:
 def reconcile_card_invoice(spark: SparkSession, root: str) -> DataFrame:
     """Each card payment with the invoice sales of the same customer, mall and time, and whether the
     net amount of the smallest matching invoice equals the card amount."""
-    w = Warehouse(spark, root, materialize=False)
+    w = Warehouse.of(spark, root)
     keys = ["customer_id", "shopping_mall", "event_dt"]
     inv = w.valid_invoices.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("matches"),
@@ -126,7 +127,7 @@ def top_customers_by_mall(spark: SparkSession, root: str, k: int = 10) -> DataFr
 
 def late_rows_per_delivery(spark: SparkSession, root: str) -> DataFrame:
     """Per feed and delivery: new valid rows, and those older than the latest sale time seen before."""
-    w = Warehouse(spark, root, materialize=False)
+    w = Warehouse.of(spark, root)
     rows = w.valid_invoices.select(F.lit("invoices").alias("feed"), S.BATCH_ID, "event_dt").unionByName(
         w.valid_cards.select(F.lit("cards").alias("feed"), S.BATCH_ID, "event_dt")
     )
@@ -310,3 +311,76 @@ SELECT v.invoice_no, v.batch_id, (v.price_d * v.qty)::DECIMAL(18,2) AS gross,
        CASE WHEN r.rate IS NOT NULL THEN v.discount_d = round((v.price_d * v.qty)::DECIMAL(18,2) * r.rate, 2) END AS discount_ok,
        v.revenue_d = (v.price_d * v.qty)::DECIMAL(18,2) - v.discount_d - v.costs_d AS revenue_ok
 FROM valid_invoices v LEFT JOIN coupon_rates r ON r.coupon_id = try_cast(v.coupon_id AS BIGINT)"""
+
+
+def combined_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly net sales per mall over both feeds, where a card payment that repeats an invoice sale counts once.
+
+    Rows with equal customer, mall, time and net amount are matched by number: of i invoice and c card rows, the
+    smaller of i and c are the same purchases."""
+    w = Warehouse.of(spark, root)
+    keys = ["customer_id", "shopping_mall", "event_dt"]
+    invoices = w.valid_invoices.select(*keys, (F.col("price") * F.col("quantity") - F.col("discount")).cast(S.SUM_MONEY).alias("net"), F.lit(1).alias("invoice"))
+    cards = w.valid_cards.select(*keys, F.col("payment_amount").cast(S.SUM_MONEY).alias("net"), F.lit(0).alias("invoice"))
+    groups = invoices.unionByName(cards).groupBy(*keys, "net").agg(F.sum("invoice").alias("i"), F.sum(1 - F.col("invoice")).alias("c"))
+    alone = F.greatest(F.col("c") - F.col("i"), F.lit(0))
+    return groups.groupBy("shopping_mall", F.trunc("event_dt", "month").alias("sale_month")).agg(
+        F.sum("i").alias("invoice_sales"), F.sum(F.least("i", "c")).alias("repeated_cards"), F.sum(alone).alias("card_only_sales"),
+        _money_sum(F.col("net") * (F.col("i") + alone).cast("decimal(19,0)")).alias("net_total"))
+
+
+COMBINED_MONTHLY_SALES_SQL = "WITH" + CHECKED_INVOICES_SQL + "," + CHECKED_CARDS_SQL + """,
+r AS (SELECT shopping_mall, event_dt, customer_id, price_d * qty - discount_d AS net, 'i' AS feed FROM valid_invoices
+      UNION ALL SELECT shopping_mall, event_dt, customer_id, amount_d, 'c' FROM valid_cards),
+n AS (SELECT *, row_number() OVER (PARTITION BY shopping_mall, event_dt, customer_id, net, feed) AS at FROM r),
+m AS (SELECT a.*, a.feed = 'c' AND EXISTS (SELECT 1 FROM n b WHERE b.feed = 'i' AND b.at = a.at AND b.shopping_mall = a.shopping_mall
+        AND b.event_dt = a.event_dt AND b.customer_id = a.customer_id AND b.net = a.net) AS repeated FROM n a)
+SELECT shopping_mall, date_trunc('month', event_dt)::DATE AS sale_month, count(*) FILTER (WHERE feed = 'i') AS invoice_sales,
+       count(*) FILTER (WHERE repeated) AS repeated_cards, count(*) FILTER (WHERE feed = 'c' AND NOT repeated) AS card_only_sales,
+       coalesce(sum(net) FILTER (WHERE NOT repeated), 0)::DECIMAL(38,2) AS net_total
+FROM m GROUP BY 1, 2"""
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Known customers by the month of their first purchase: how many buy again so many months later, and for how much."""
+    v = _valid_invoices(spark, root).filter(F.col("customer_id") != "C000000")
+    months = v.groupBy("customer_id", F.trunc("event_dt", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("sales"), _money_sum(F.col("price") * F.col("quantity")).alias("gross"))
+    cohort = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    apart = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    return cohort.groupBy("cohort_month", apart.cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("sales").alias("sales"), _money_sum("gross").alias("gross"))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = "WITH" + CHECKED_INVOICES_SQL + """,
+c AS (SELECT customer_id, date_trunc('month', min(event_dt))::DATE AS cohort_month FROM valid_invoices GROUP BY 1)
+SELECT cohort_month, datediff('month', cohort_month, event_dt::DATE)::INT AS months_since, count(DISTINCT customer_id) AS customers,
+       count(*) AS sales, sum(price_d * qty)::DECIMAL(38,2) AS gross
+FROM valid_invoices JOIN c USING (customer_id) WHERE customer_id <> 'C000000' GROUP BY 1, 2"""
+
+
+def late_sales_by_mall(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed, mall and delivery: new valid sales, and those older than the mall's latest sale seen before."""
+    w = Warehouse.of(spark, root)
+    part = lambda rows, feed: rows.select(F.lit(feed).alias("feed"), "shopping_mall", S.BATCH_ID, "event_dt")
+    rows = part(w.valid_invoices, "invoices").unionByName(part(w.valid_cards, "cards"))
+    keys = ["feed", "shopping_mall", S.BATCH_ID]
+    before = Window.partitionBy("feed", "shopping_mall").orderBy(S.BATCH_ID).rowsBetween(Window.unboundedPreceding, -1)
+    # sales of a mall in one second and delivery are late together, so they are counted before the join
+    times = rows.groupBy(*keys, "event_dt").agg(F.count(F.lit(1)).alias("n"))
+    seen = rows.groupBy(*keys).agg(F.max("event_dt").alias("_latest")).withColumn("latest_seen", F.max("_latest").over(before)).drop("_latest")
+    late = F.col("event_dt") < F.col("latest_seen")
+    return times.join(seen, keys).groupBy(*keys).agg(
+        F.sum("n").alias("sales"), F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).alias("late_sales"),
+        F.max("latest_seen").alias("latest_seen"), F.min(F.when(late, F.col("event_dt"))).alias("oldest_late"))
+
+
+LATE_SALES_BY_MALL_SQL = "WITH" + CHECKED_INVOICES_SQL + "," + CHECKED_CARDS_SQL + """,
+r AS (SELECT 'invoices' AS feed, shopping_mall, batch_id, event_dt FROM valid_invoices
+      UNION ALL SELECT 'cards', shopping_mall, batch_id, event_dt FROM valid_cards),
+p AS (SELECT feed, shopping_mall, batch_id, max(event_dt) AS latest FROM r GROUP BY ALL),
+s AS (SELECT p.feed, p.shopping_mall, p.batch_id, (SELECT max(q.latest) FROM p q WHERE q.feed = p.feed
+        AND q.shopping_mall = p.shopping_mall AND q.batch_id < p.batch_id) AS latest_seen FROM p)
+SELECT feed, shopping_mall, batch_id, count(*) AS sales, count(*) FILTER (WHERE event_dt < latest_seen) AS late_sales, latest_seen,
+       min(event_dt) FILTER (WHERE event_dt < latest_seen) AS oldest_late
+FROM r JOIN s USING (feed, shopping_mall, batch_id) GROUP BY feed, shopping_mall, batch_id, latest_seen"""

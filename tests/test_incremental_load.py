@@ -62,7 +62,7 @@ def test_two_deliveries_fill_every_layer(spark, tmp_path):
     got = sorted((r.category_name, r.customer_name, r.batch_id, r.event_minutes) for r in named.collect())
     assert got == [("Books", "n.a.", 1, 615), ("Toys", "n.a.", 2, 615), ("n.a.", "ANA", 1, 660), ("n.a.", "ANA B", 2, 660)]
 
-    log = {(r.batch_id, r.step): r.rows_affected for r in read("load_log").collect()}
+    log = {(r.batch_id, r.step): r.rows_affected for r in loader.journal.read().collect()}
     assert log[1, "stage_invoices"] == 2 and log[2, "stage_invoices"] == 1
     assert log[1, "categories"] == 1 and log[2, "categories"] == 1 and log[2, "companies"] == 0
     assert log[1, "customers"] == 2 and log[2, "customers"] == 1 and log[2, "quarantine_invoices"] == 0
