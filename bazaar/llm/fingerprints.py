@@ -12,6 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bazaar.llm.tables import positions
+
 K = 128
 SPACE = " \t\n\x0b\f\r"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -80,24 +82,18 @@ def merge_groups(parts: DataFrame, key: str, sketch: str, k: int = K) -> DataFra
     return ranked.groupBy(key).agg(F.sort_array(F.collect_list("_h")).alias(sketch))
 
 
-def with_next(docs: DataFrame, share: int = 4, bucket: int = 65_536) -> DataFrame:
+def with_next(docs: DataFrame, share: int = 4) -> DataFrame:
     """(doc_id, text, n_chars, next_id, previous_id, wanted) of ``docs`` (doc_id, text).
 
     doc_id must be unique; rows without one are left out. The next document is that of the next larger doc_id, and the first after the last. ``wanted`` is the
     number of code points that the previous document takes from this one, its own length over ``share``.
-    Only ids and lengths are put in order: inside buckets of ids, which have at most ``bucket`` rows, and
-    then over one row for each bucket.
+    Only ids and lengths are put in order, over as many tasks as they need.
     """
     own = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     length = F.length("text").cast("long").alias("n_chars")
-    ids = own.select("doc_id", F.struct("doc_id", length).alias("me"), F.floor(F.col("doc_id") / bucket).alias("bucket"))
-    inside, over = Window.partitionBy("bucket").orderBy("doc_id"), Window.orderBy("bucket")
-    whole = over.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    edges = ids.groupBy("bucket").agg(F.min("me").alias("low"), F.max("me").alias("high")).select(
-        "bucket", F.coalesce(F.lag("high").over(over), F.last("high").over(whole)).alias("before"),
-        F.coalesce(F.lead("low").over(over), F.first("low").over(whole)).alias("after"))
-    near = ids.select("doc_id", "bucket", F.lag("me").over(inside).alias("p"), F.lead("me").over(inside).alias("n"))
-    links = near.join(edges, "bucket").select(
-        "doc_id", F.coalesce("n", "after")["doc_id"].alias("next_id"), F.coalesce("p", "before")["doc_id"].alias("previous_id"),
-        F.floor(F.coalesce("p", "before")["n_chars"] / share).alias("wanted"))
+    placed = positions(own.select("doc_id", length), ["doc_id"], "at")
+    count = placed.agg(F.count("*").alias("n")).scalar()
+    beside = lambda step, name: placed.select(F.pmod(F.col("at") + step, count).alias("at"), F.struct("doc_id", "n_chars").alias(name))
+    links = placed.join(beside(-1, "after"), "at").join(beside(1, "before"), "at").select(
+        "doc_id", F.col("after.doc_id").alias("next_id"), F.col("before.doc_id").alias("previous_id"), F.floor(F.col("before.n_chars") / share).alias("wanted"))
     return own.join(links, "doc_id").withColumn("n_chars", length)  # the texts are shuffled once, whatever is used

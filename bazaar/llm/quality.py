@@ -11,11 +11,12 @@ mean over its hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,7 +63,7 @@ class Model:
         return float(1 / (1 + np.exp(-np.clip(self.weights[hashes].mean() + self.bias, -30, 30))))
 
 
-def train(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: int = 5, rate: float = 0.5) -> Model:
+def train(texts: Sequence[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: int = 5, rate: float = 0.5) -> Model:
     """Fit to texts as (distinct hashes, share of each) and their labels 0 or 1."""
     random = np.random.default_rng(7)
     vectors = random.uniform(-1 / SIZE, 1 / SIZE, (BUCKETS, SIZE)).astype(np.float32)
@@ -97,18 +98,35 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, usable: Column, sample:
             rows = []
             for label, text in zip(batch["label"].to_pylist(), batch["text"].to_pylist()):
                 count = np.bincount(features(text), minlength=BUCKETS)
-                if not (hashes := np.flatnonzero(count)).size:
-                    continue
-                rows.append((label, hashes.astype("<u2").tobytes(), (count[hashes] / count.sum()).astype("<f4").tobytes()))
+                if (hashes := np.flatnonzero(count)).size:
+                    rows.append((label, hashes.astype("<u2").tobytes(), (count[hashes] / count.sum()).astype("<f4").tobytes()))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], names=["label", "hashes", "share"])
 
     rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", "label", "text").mapInArrow(
-        run, "label int, hashes binary, share binary").toArrow().sort_by([("hashes", "ascending")])
+        run, "label int, hashes binary, share binary").toArrow()
     if not len(rows):
         return Model(np.zeros(BUCKETS), 0.0, 0.5)
-    texts = [(np.frombuffer(h, "<u2"), np.frombuffer(s, "<f4")) for h, s in zip(rows["hashes"].to_pylist(), rows["share"].to_pylist())]
-    return train(texts, rows["label"].to_numpy())
+    return train(_Sample(rows), rows["label"].to_numpy()[_order(rows)])
+
+
+def _order(rows: pa.Table) -> np.ndarray:
+    return pc.sort_indices(rows["hashes"]).to_numpy()
+
+
+class _Sample(Sequence):
+    """Hashes and shares of each text, in an order that doesn't depend on tasks, read where Arrow has them."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        self.order = _order(rows)
+        self.hashes, self.share = rows["hashes"], rows["share"]
+
+    def __len__(self) -> int:
+        return len(self.order)
+
+    def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        at = int(self.order[i])
+        return np.frombuffer(self.hashes[at].as_buffer(), "<u2"), np.frombuffer(self.share[at].as_buffer(), "<f4")
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:

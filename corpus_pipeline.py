@@ -15,42 +15,54 @@ from bazaar.llm.tables import kept
 from bazaar.sources.tables import read_table
 
 
-def _with_text(docs: DataFrame, column: str) -> DataFrame:
-    """The columns of ``docs`` before ``column``, which becomes the text."""
-    own = [c for c in docs.columns[: docs.columns.index(column)]]
-    text = {"text": F.when(F.col("text").isNotNull(), F.col(column))}
-    length = {"n_chars": F.coalesce(F.length("text"), F.lit(0)).cast("long")} if "n_chars" in own else {}
-    return docs.withColumns(text).withColumns(length).select(*own)
+class _Own:
+    """The columns of ``docs``, all but doc_id and text under names that no operator uses."""
+
+    def __init__(self, docs: DataFrame) -> None:
+        self.names = {c: c if c in ("doc_id", "text") else f"_own_{i}" for i, c in enumerate(docs.columns)}
+        self.docs = docs.toDF(*self.names.values())
+
+    def back(self, done: DataFrame, text: str = "text") -> DataFrame:
+        """The columns as they were, with another column as the text; a null text stays null, and n_chars follows the text."""
+        new = {c: F.col(own).alias(c) for c, own in self.names.items()}
+        if text != "text":
+            new["text"] = F.when(F.col("text").isNotNull(), F.col(text)).alias("text")
+            if "n_chars" in new:
+                new["n_chars"] = F.coalesce(F.length(new["text"]), F.lit(0)).cast("long").alias("n_chars")
+        return done.select(*new.values())
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops the documents that the classifier gives less than 0.3."""
-    model = quality.fit(docs, read_table(spark, root, "labels"), "quality", F.lit(True))
-    return quality.score(docs, model).where("score >= 0.3").select(*docs.columns)
+    own = _Own(docs)
+    model = quality.fit(own.docs, read_table(spark, root, "labels"), "quality", F.lit(True))
+    return own.back(quality.score(own.docs, model).where("score >= 0.3"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops lines that stand in three documents or more from all but one of them."""
-    rest = docs.select("doc_id", *(c for c in docs.columns if c != "doc_id"))
-    done = line_dedup.without_repeated_lines(rest)
-    return _with_text(done.select(*rest.columns, "kept_text"), "kept_text").select(*docs.columns)
+    own = _Own(docs)
+    return own.back(line_dedup.without_repeated_lines(own.docs), "kept_text")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the smallest doc_id of each group of documents with 80 % of their five-word shingles in common."""
+    """Keeps the smallest doc_id of each group of documents with 80 % of their five-word shingles in common.
+
+    Rows that share a doc_id are one document and stay or go together.
+    """
     groups = near_dedup.near_duplicates(docs)
     return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cuts passages that a document of smaller doc_id already has."""
-    done = chunk_dedup.dedupe_passages(docs)
-    return _with_text(done.select(*docs.columns, "clean_text"), "clean_text").select(*docs.columns)
+    own = _Own(docs)
+    return own.back(chunk_dedup.dedupe_passages(own.docs), "clean_text")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Packs the ids of all documents into sequences of 4096 tokens; one row for each piece, with its ids."""
-    return sequence_packing.pack_documents(docs, word_tokenizer(), end_id=2, with_ids=True)
+    return sequence_packing.pack_documents(docs.select("doc_id", "text"), word_tokenizer(), end_id=2, with_ids=True)
 
 
 STAGES = [

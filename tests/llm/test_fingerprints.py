@@ -42,3 +42,11 @@ def test_merged_parts_equal_the_whole(spark):
     got = P.merge_groups(parts, "id", "sketch").collect()
     assert [(r.id, len(r.sketch)) for r in got] == [(1, 5)]
     assert P.merge_groups(parts.limit(0), "id", "sketch").count() == 0
+
+
+def test_neighbours_by_id(spark):
+    docs = spark.createDataFrame([(7 * 10**15, "abcdefgh"), (-5, None), (3, "xyz"), (None, "left out")], "doc_id long, text string")
+    got = {r.doc_id: (r.next_id, r.previous_id, r.n_chars, r.wanted) for r in P.with_next(docs).collect()}
+    assert got == {-5: (3, 7 * 10**15, 0, 2), 3: (7 * 10**15, -5, 3, 0), 7 * 10**15: (-5, 3, 8, 0)}
+    assert [tuple(r)[2:] for r in P.with_next(docs.where("doc_id = 3")).collect()] == [(3, 3, 0, 3)]
+    assert P.with_next(docs.limit(0)).count() == 0
