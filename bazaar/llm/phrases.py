@@ -98,8 +98,8 @@ def _in_shards(size: int, shorter: Broadcast | None):
             if shorter is not None:
                 passed = _marked(shorter.value, words.phrases(size - 1)[1])
                 at = at[passed[at] & passed[at + 1]]
-            # 48 bits of the hash tell phrases apart well enough, and the shard takes the rest
-            held.setdefault(shard, []).append(hashes[at] >> np.uint64(16) << np.uint64(16) | np.uint64(shard))
+            # half of the hash is still finer than the bitmap, and the shard takes the rest
+            held.setdefault(shard, []).append(hashes[at] >> np.uint64(32) << np.uint64(32) | np.uint64(shard))
             if sum(part.size for parts in held.values() for part in parts) > HELD:
                 yield from map(counted, list(held))
         yield from map(counted, list(held))
