@@ -28,8 +28,8 @@ from bazaar.operators.ranking import top_k_per_group
 MOST_WORDS = 4
 #: Bits of a bitmap, as powers of two: of the whole and of one block of it.
 BITMAP, BLOCK = 26, 16
-#: Bytes of text taken at once, and phrases held before they are counted.
-AT_ONCE, HELD = 1 << 22, 1 << 23
+#: Bytes of text taken at once, phrases held before they are counted, and rows in a batch, in and out.
+AT_ONCE, HELD, ROWS_IN, ROWS_OUT = 1 << 22, 1 << 22, 1 << 8, 1 << 17
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[list(b".,;:!?\n\x0b\f\r")] = True
@@ -41,7 +41,7 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, bytes]
     """Texts of one language and shard joined by line feeds, about ``AT_ONCE`` bytes, with A to Z in lower case."""
     waiting: dict[tuple[str, int], list[bytes]] = {}
     sizes: dict[tuple[str, int], int] = {}
-    for batch in batches:
+    for batch in (whole.slice(i, ROWS_IN) for whole in batches for i in range(0, whole.num_rows, ROWS_IN)):
         for lang, shard, text in zip(*(batch[c].to_pylist() for c in ("lang", "shard", "text"))):
             key, raw = (lang, shard), text.encode("utf-8", "surrogatepass").lower()
             waiting.setdefault(key, []).append(raw)
@@ -88,9 +88,12 @@ def _in_shards(size: int, shorter: Broadcast | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[np.ndarray]] = {}
 
-        def counted(shard: int) -> pa.RecordBatch:
-            hashes, counts = np.unique(np.concatenate(held.pop(shard)), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], names=["hash", "count"])
+        def counted() -> Iterator[pa.RecordBatch]:
+            for shard in list(held):
+                halves, counts = np.unique(np.concatenate(held.pop(shard)), return_counts=True)
+                for i in range(0, halves.size, ROWS_OUT):
+                    hashes = halves[i : i + ROWS_OUT].astype(np.uint64) << np.uint64(32) | np.uint64(shard)
+                    yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts[i : i + ROWS_OUT])], names=["hash", "count"])
 
         for lang, shard, raw in _texts(batches):
             words = _Words(raw, lang)
@@ -99,10 +102,10 @@ def _in_shards(size: int, shorter: Broadcast | None):
                 passed = _marked(shorter.value, words.phrases(size - 1)[1])
                 at = at[passed[at] & passed[at + 1]]
             # half of the hash is still finer than the bitmap, and the shard takes the rest
-            held.setdefault(shard, []).append(hashes[at] >> np.uint64(32) << np.uint64(32) | np.uint64(shard))
+            held.setdefault(shard, []).append((hashes[at] >> np.uint64(32)).astype(np.uint32))
             if sum(part.size for parts in held.values() for part in parts) > HELD:
-                yield from map(counted, list(held))
-        yield from map(counted, list(held))
+                yield from counted()
+        yield from counted()
 
     return run
 
