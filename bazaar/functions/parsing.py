@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TS_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-MONEY_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?$"
-SIGNED_MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-DIGITS_PATTERN = r"^[0-9]+$"
-INT_PATTERN = r"^-?[0-9]+$"
+TS_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+MONEY_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?\z"
+SIGNED_MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
+INT_PATTERN = r"^-?[0-9]+\z"
 
 
 def _col(c) -> Column:
