@@ -132,9 +132,9 @@ def test_fingerprints_estimate_and_merge(spark):
     assert fingerprints.merge_groups(parts, "k", "s").first()["s"] == whole
 
 
-def test_next_documents_across_buckets(spark):
+def test_next_documents_of_sparse_ids(spark):
     ids = [3, 4, 9, 70, 71, 500]
-    got = fingerprints.with_next(spark.createDataFrame([(i, "x" * i) for i in ids], DOCS), bucket=8).collect()
+    got = fingerprints.with_next(spark.createDataFrame([(i, "x" * i) for i in ids], DOCS)).collect()
     for r in got:
         at = ids.index(r["doc_id"])
         assert (r["next_id"], r["previous_id"], r["wanted"]) == (ids[(at + 1) % 6], ids[at - 1], ids[at - 1] // 4)
