@@ -1,7 +1,7 @@
 """Stage delivery files as they arrive, and keep fifteen-minute sales totals per mall.
 
-Each trigger reads one file (oldest first); a delivery may arrive in several. ``foreachBatch`` stages
-the rows that no earlier trigger staged and writes them to the staging table partitioned by the trigger's
+Each trigger reads all files that arrived since the last one; a delivery may arrive in several files, over several triggers.
+``foreachBatch`` stages the rows that no earlier trigger staged and writes them to the staging table partitioned by the trigger's
 number with dynamic partition overwrite, so a trigger replayed after a restart rewrites its own partition
 instead of adding rows. Progress lives in the stream's checkpoint folder. Sale time never drops a row: there is no
 watermark, and window totals are kept as per-trigger partials summed at read time, so a late
@@ -28,16 +28,15 @@ def feed_schema(cols: list[str]) -> StructType:
 
 
 def delivery_stream(spark: SparkSession, landing_dir: str, cols: list[str]) -> DataFrame:
-    """Delivery files under ``landing_dir`` as a stream, one file per trigger, oldest first."""
-    return (spark.readStream.schema(feed_schema(cols)).option("maxFilesPerTrigger", 1)
-            .option("recursiveFileLookup", "true").parquet(landing_dir))
+    """Delivery files under ``landing_dir`` as a stream; a trigger takes all that wait, so a large delivery is read by many tasks."""
+    return spark.readStream.schema(feed_schema(cols)).option("recursiveFileLookup", "true").parquet(landing_dir)
 
 
 EPOCH = "epoch"
 
 
 def _stage_batch(spark: SparkSession, batch: DataFrame, cols: list[str], staging_dir: str, epoch: int) -> DataFrame:
-    """Rows of this micro-batch not staged by an earlier one, stamped with their delivery."""
+    """Store the rows of this micro-batch not staged by an earlier one, stamped with their delivery; returns them as stored."""
     if has_partitions(spark, staging_dir, EPOCH):
         staged = spark.read.parquet(staging_dir).filter(F.col(EPOCH) < epoch)
         new = ST.stage_delivery(ST.history_that_can_match(staged, batch), batch, cols)
@@ -45,7 +44,7 @@ def _stage_batch(spark: SparkSession, batch: DataFrame, cols: list[str], staging
         new = ST.stage_all(batch, cols)
     new = ST.with_sale_day(new).withColumn(EPOCH, F.lit(epoch).cast("long")).sortWithinPartitions(ST.SALE_DAY)
     new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(EPOCH).parquet(staging_dir)
-    return new
+    return spark.read.schema(new.schema).parquet(staging_dir).filter(F.col(EPOCH) == epoch)
 
 
 def run_staging_stream(spark: SparkSession, landing_dir: str, cols: list[str], staging_dir: str, checkpoint_dir: str) -> None:
