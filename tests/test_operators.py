@@ -174,3 +174,13 @@ def test_history_filter_keeps_every_row_that_can_match(spark):
     assert sorted(r.customer_id for r in kept.collect()) == ["C1", "C3", "C4"]
     new = ST.stage_delivery(kept, delivery, S.CARD_COLUMNS)
     assert [r.customer_id for r in new.collect()] == ["C9"]
+
+
+def test_a_delivery_of_any_size_stages_only_new_rows(spark):
+    columns = ", ".join(f"`{c}` string" for c in ("a", "timestamp")) + f", {S.DELIVERY_ID} int, {S.DELIVERED_AT} timestamp"
+    at = dt.datetime(2024, 1, 8)
+    staged = spark.createDataFrame([("x", None, 1, at), (None, "t", 1, at), ("z", "t", 1, at)], columns)
+    delivery = spark.createDataFrame([("x", None, 2, at), (None, "t", 2, at), (None, None, 2, at), ("t", None, 2, at)], columns)
+    for small in (0, 100):
+        new = ST.stage_delivery(staged, delivery, ["a", "timestamp"], small=small)
+        assert {(r.a, r.timestamp, r.batch_id) for r in new.collect()} == {(None, None, 2), ("t", None, 2)}
