@@ -1,6 +1,9 @@
 """Two small deliveries, made up for the test, through the whole incremental load."""
 
 import datetime as dt
+import threading
+
+import pytest
 
 from bazaar import schemas as S
 from bazaar.plans.pipeline import IncrementalLoader
@@ -66,3 +69,41 @@ def test_two_deliveries_fill_every_layer(spark, tmp_path):
     assert log[1, "stage_invoices"] == 2 and log[2, "stage_invoices"] == 1
     assert log[1, "categories"] == 1 and log[2, "categories"] == 1 and log[2, "companies"] == 0
     assert log[1, "customers"] == 2 and log[2, "customers"] == 1 and log[2, "quarantine_invoices"] == 0
+
+
+class _Parts(IncrementalLoader):
+    """Three deliveries whose parts load nothing: the first one's sales wait for the second one's staging."""
+
+    def __init__(self, fails: int = 0):
+        self.fails, self.sold, self.second_staged = fails, [], threading.Event()
+
+    def committed(self):
+        return len(self.sold)
+
+    def deliveries(self):
+        return [1, 2, 3]
+
+    def _load_staging(self, k):
+        if k == 2:
+            self.second_staged.set()
+        return "invoices", "cards"
+
+    def _load_members(self, k, *staged):
+        if k == self.fails:
+            raise ValueError(k)
+        return "versions", "people", "entities", "dims"
+
+    def _load_sales(self, k, *inputs):
+        assert self.second_staged.wait(20) and len(inputs) == 6
+        self.sold.append(k)
+
+
+def test_the_next_delivery_is_staged_while_sales_load():
+    assert _Parts().run() == 3
+
+
+def test_no_delivery_loads_after_a_failed_one():
+    loader = _Parts(fails=2)
+    with pytest.raises(ValueError):
+        loader.run()
+    assert loader.sold == [1]
