@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from bazaar import schemas as S
 from bazaar.functions.parsing import strict_timestamp, utc_date
 from bazaar.operators import customers as C
+from bazaar.operators import keys as K
 from bazaar.operators import staging as ST
 from bazaar.operators import validation as V
 from bazaar.operators.keys import assign_dense_ids
@@ -45,6 +46,18 @@ def test_staging_all_at_once_equals_one_by_one(spark):
     assert replay.count() == 0
 
 
+def test_only_rows_with_an_equal_are_left_to_group(spark, monkeypatch):
+    feed = _feed(spark, [_card("C1", "2021-01-03 08:05:30", "ANA", 1), _card("C1", "2021-01-03 08:05:30", "ANA", 3),
+                         _card("C2", "2021-01-04 09:00:00", None, 1), _card("C2", "2021-01-04 09:00:00", "", 2), _card(None, None, None, 3)])
+    small = {tuple(map(str, r)) for r in ST.stage_all(feed, S.CARD_COLUMNS).collect()}
+    monkeypatch.setattr(K, "SMALL_TABLE", 0)
+    alone, repeated = K.repeats_apart(feed, S.CARD_COLUMNS)
+    assert (alone.count(), repeated.count()) == (3, 2)
+    assert {tuple(map(str, r)) for r in ST.stage_all(feed, S.CARD_COLUMNS).collect()} == small and len(small) == 4
+    alone, repeated = K.repeats_apart(feed, S.CARD_COLUMNS, few=0)
+    assert (alone.count(), repeated.count()) == (0, 5)
+
+
 def test_strict_timestamp_rejects_impossible_and_malformed_times(spark):
     df = spark.createDataFrame(
         [("2023-02-28 23:59:59",), ("2023-02-29 10:00:00",), ("2022/13/45 25:00",), ("n/a",), ("",), (None,),
