@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bazaar import schemas as S
 from bazaar.functions.draws import int_draw, unit_draw
+from bazaar.operators.keys import repeats_apart
 
 # Centre of the district coordinates (degrees north, east) and the relative spread around it.
 LAT_CENTRE, LAT_SPREAD = 41.015137, 0.001
@@ -115,8 +116,15 @@ def split_feeds(df: DataFrame) -> DataFrame:
     return df.withColumn("feed", F.explode(feeds))
 
 
+def distinct_rows(feed: DataFrame, cols: list[str]) -> DataFrame:
+    """The distinct rows of ``cols``."""
+    alone, repeated = repeats_apart(feed.select(*cols), cols)
+    return alone.unionByName(repeated.distinct())
+
+
 def dedupe_keep_last(cards: DataFrame) -> DataFrame:
     """Distinct card rows; among rows equal in all but the name keep the greatest name
     (code-point order; null loses to any name, empty to any non-empty one)."""
     others = [c for c in S.CARD_COLUMNS if c != "customer_name"]
-    return cards.select(*S.CARD_COLUMNS).groupBy(*others).agg(F.max("customer_name").alias("customer_name")).select(*S.CARD_COLUMNS)
+    alone, repeated = repeats_apart(cards.select(*S.CARD_COLUMNS), others)
+    return alone.unionByName(repeated.groupBy(*others).agg(F.max("customer_name").alias("customer_name")))

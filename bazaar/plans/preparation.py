@@ -104,7 +104,7 @@ def _ordered_positions(rows: DataFrame, cols: list[str]) -> DataFrame:
 
 def cap_earliest(spark: SparkSession, root: str, n: int = INVOICE_CAP) -> DataFrame:
     """The earliest n distinct invoice rows by sale time."""
-    rows = T.invoice_feed(spark, root).select(*S.INVOICE_COLUMNS).distinct()
+    rows = P.distinct_rows(T.invoice_feed(spark, root), S.INVOICE_COLUMNS)
     return _ordered_positions(rows, S.INVOICE_COLUMNS).filter(F.col("position") <= n).select("position", "invoice_no", "timestamp")
 
 
@@ -116,7 +116,7 @@ def _split(pos: DataFrame, share: float = BASE_SHARE) -> DataFrame:
 
 def split_base_increment(spark: SparkSession, root: str) -> DataFrame:
     """Distinct card rows by sale time: the earliest 90% are the base, the rest the increment."""
-    rows = T.card_feed(spark, root).select(*S.CARD_COLUMNS).distinct()
+    rows = P.distinct_rows(T.card_feed(spark, root), S.CARD_COLUMNS)
     return _split(_ordered_positions(rows, S.CARD_COLUMNS)).select(*S.CARD_COLUMNS, "part")
 
 
@@ -124,7 +124,7 @@ def create_increments(spark: SparkSession, root: str, out_dir: str | None = None
     """Both feeds cut into base and increment by sale time after removing repeats and capping;
     each part is also written as a CSV file with a header."""
     out_dir = out_dir or scratch_dir(spark, "increments")
-    inv = T.invoice_feed(spark, root).select(*S.INVOICE_COLUMNS).distinct()
+    inv = P.distinct_rows(T.invoice_feed(spark, root), S.INVOICE_COLUMNS)
     cards = P.dedupe_keep_last(T.card_feed(spark, root))
     parts = []
     for feed, rows, cols, cap in (("invoices", inv, S.INVOICE_COLUMNS, INVOICE_CAP), ("cards", cards, S.CARD_COLUMNS, CARD_CAP)):

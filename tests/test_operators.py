@@ -8,6 +8,7 @@ from bazaar import schemas as S
 from bazaar.functions.parsing import strict_timestamp, utc_date
 from bazaar.operators import customers as C
 from bazaar.operators import keys as K
+from bazaar.operators import prepare as P
 from bazaar.operators import staging as ST
 from bazaar.operators import validation as V
 from bazaar.operators.keys import assign_dense_ids
@@ -58,6 +59,14 @@ def test_only_rows_with_an_equal_are_left_to_group(spark, monkeypatch):
     assert (alone.count(), repeated.count()) == (0, 5)
 
 
+def test_distinct_rows_of_a_large_feed_hold_each_row_once(spark, monkeypatch):
+    monkeypatch.setattr(K, "SMALL_TABLE", 0)
+    feed = _feed(spark, [_card("C1", "2021-01-03 08:05:30", "ANA", 1), _card("C1", "2021-01-03 08:05:30", "ANA", 2),
+                         _card("C1", "2021-01-03 08:05:30", None, 2), _card("C2", "2021-01-04 09:00:00", None, 1)])
+    assert P.distinct_rows(feed, S.CARD_COLUMNS).count() == 3
+    assert {(r.customer_id, r.customer_name) for r in P.dedupe_keep_last(feed).collect()} == {("C1", "ANA"), ("C2", None)}
+
+
 def test_strict_timestamp_rejects_impossible_and_malformed_times(spark):
     df = spark.createDataFrame(
         [("2023-02-28 23:59:59",), ("2023-02-29 10:00:00",), ("2022/13/45 25:00",), ("n/a",), ("",), (None,),
