@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from bazaar import schemas as S
 from bazaar.operators import corrections as C
 from bazaar.operators import erasure as E
+from bazaar.operators import keys
 from bazaar.operators.staging import stage_delivery
 from bazaar.plans import corrections
 from bazaar.plans.replay import Warehouse
@@ -31,6 +32,25 @@ def test_the_newest_valid_version_of_an_invoice_counts(spark):
     assert (got["I2"].first_delivery, got["I2"].last_delivery, got["I2"].versions) == (2, 2, 1)
 
 
+def test_corrections_of_a_large_feed_are_the_same(spark, monkeypatch):
+    rows = feed(spark, (1, {}), (2, {"quantity": "3"}), (2, {"invoice_no": "I2"}), (3, {"invoice_no": "I3", "price": "none"}))
+    small = sorted(C.invoice_corrections(rows).collect())
+    monkeypatch.setattr(keys, "SMALL_TABLE", 0)
+    assert sorted(C.invoice_corrections(rows).collect()) == small and [r.versions for r in small] == [2, 1]
+
+
+def test_card_sales_stay_spread_over_tasks_when_invoices_are_corrected(spark):
+    corrected = C.invoice_corrections(feed(spark, (1, {}), (2, {"quantity": "3"})))
+    sales = spark.range(0, 800, 1, 8).select(F.lit(S.CARD_ORIGIN).alias("origin_system"), F.lit(S.NA).alias("sale_src_id"), F.lit(1).alias(S.BATCH_ID))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        parts = C.without_superseded(sales, corrected, "sale_src_id").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert [r["count"] for r in parts] == [100] * 8
+
+
 def test_corrected_sales_hold_each_invoice_once(spark, tmp_path):
     root = data_root("odd")
     report = corrections.correct_redelivered_invoices(spark, root, str(tmp_path))
