@@ -206,3 +206,14 @@ def test_a_delivery_of_any_size_stages_only_new_rows(spark):
     for small in (0, 100):
         new = ST.stage_delivery(staged, delivery, ["a", "timestamp"], small=small)
         assert {(r.a, r.timestamp, r.batch_id) for r in new.collect()} == {(None, None, 2), ("t", None, 2)}
+
+
+def test_large_lookup_matches_like_a_left_join_without_sorting_rows(spark):
+    # made-up codes: one frequent with a member, one frequent without, the rest seldom, one of them unknown
+    codes = ["walk-in"] * 30 + ["unknown"] * 30 + [f"c{i}" for i in range(10)] + ["new", None]
+    rows = spark.createDataFrame([(c, i) for i, c in enumerate(codes)], "code string, sale int")
+    members = spark.createDataFrame([("walk-in", 1), *((f"c{i}", 10 + i) for i in range(12))], "code string, id int")
+    joined = K.join_large(rows, members, ["code"], frequent=20)
+    assert sorted(joined.collect(), key=lambda r: r["sale"]) == sorted(rows.join(members, "code", "left").collect(), key=lambda r: r["sale"])
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
