@@ -217,3 +217,12 @@ def test_large_lookup_matches_like_a_left_join_without_sorting_rows(spark):
     assert sorted(joined.collect(), key=lambda r: r["sale"]) == sorted(rows.join(members, "code", "left").collect(), key=lambda r: r["sale"])
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_tasks_that_look_for_repeats_hold_a_bounded_number_of_hashes(spark, monkeypatch):
+    monkeypatch.setattr(K, "HASHES_PER_TASK", 100)
+    tasks = []
+    monkeypatch.setattr(K, "stored", lambda df, name: tasks.append(df.rdd.getNumPartitions()) or df)
+    rows = spark.range(1000).selectExpr("id % 990 as id")
+    alone, repeated = K.repeats_apart(rows, ["id"], small=10)
+    assert tasks == [11] and (alone.count(), repeated.count()) == (980, 20)
