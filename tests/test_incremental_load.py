@@ -4,8 +4,10 @@ import datetime as dt
 import threading
 
 import pytest
+from pyspark.sql import functions as F
 
 from bazaar import schemas as S
+from bazaar.operators import staging as ST
 from bazaar.plans.pipeline import IncrementalLoader
 
 UTC = dt.timezone.utc
@@ -54,6 +56,9 @@ def test_two_deliveries_fill_every_layer(spark, tmp_path):
     sales = {(r.sale_src_id, str(r.payment_amount_liras), r.batch_id) for r in read("sales").collect()}
     assert sales == {("I1", "10.00", 1), ("I3", "15.00", 2), ("n.a.", "9.00", 1), ("n.a.", "4.00", 2)}
 
+    hashes = read("staging_invoices").select("row_hash", F.xxhash64(*S.INVOICE_COLUMNS).alias("again")).collect()
+    assert len(hashes) == 3 and all(r.row_hash == r.again for r in hashes)
+
     versions = loader.snapshot("customers", 2).filter("customer_src_id = 'K1'").orderBy("start_dt").collect()
     assert [(r.customer_name, r.is_active, r.end_dt) for r in versions] == [
         ("ANA", "N", SECOND.date()), ("ANA B", "Y", dt.date(9999, 12, 31))]
@@ -107,3 +112,34 @@ def test_no_delivery_loads_after_a_failed_one():
     with pytest.raises(ValueError):
         loader.run()
     assert loader.sold == [1]
+
+
+def test_staged_rows_with_and_without_a_stored_hash_are_not_staged_again(spark):
+    rows = [_invoice(f"I{i}", "C1", None, "5.00", 1, FIRST) for i in range(4)]
+    staged = ST.with_row_hash(_feed(spark, S.INVOICE_COLUMNS, rows[:3]), S.INVOICE_COLUMNS).withColumn(
+        "row_hash", F.when(F.col("invoice_no") != "I0", F.col("row_hash")))
+    new = ST.stage_delivery(staged, _feed(spark, S.INVOICE_COLUMNS, rows), S.INVOICE_COLUMNS)
+    assert [r.invoice_no for r in new.collect()] == ["I3"]
+
+
+def test_a_delivery_leaves_the_versions_of_other_customers_as_they_are(spark, tmp_path):
+    old, end = dt.date(2021, 5, 1), dt.date(9999, 12, 31)
+    history = [(7, "K1", "ANA", "Female", 30, old, end, "Y", old, S.WORK_SYSTEM, S.WORK_ENTITY),
+               (9, "K9", "EDA", "Female", 50, old, end, "Y", old, S.WORK_SYSTEM, S.WORK_ENTITY)]
+    tables = {
+        "invoice_lines": _feed(spark, S.INVOICE_COLUMNS, [_invoice("I1", "C1", "Books", "5.00", 1, FIRST)]),
+        "card_payments": _feed(spark, S.CARD_COLUMNS, [_card("K1", "ANA B", "9.00", 1, FIRST), _card("K2", "CEM", "4.00", 2, SECOND)]),
+        "customer_history": spark.createDataFrame(history, (
+            "customer_id bigint, customer_src_id string, customer_name string, customer_gender string, customer_age smallint, "
+            "start_dt date, end_dt date, is_active string, insert_dt date, source_system string, source_entity string")),
+        "load_marks": spark.createDataFrame(
+            [], "src_table_name string, target_table_name string, procedure_name string, latest_load_ts timestamp"),
+    }
+    for name, df in tables.items():
+        df.write.parquet(f"{tmp_path}/in/{name}.parquet")
+    loader = IncrementalLoader(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    loader.run()
+    found = {(r.customer_id, r.customer_src_id, r.customer_name, r.is_active) for r in loader.snapshot("customers", 2).collect()}
+    assert found == {(7, "K1", "ANA", "N"), (7, "K1", "ANA B", "Y"), (9, "K9", "EDA", "Y"), (10, "C1", "n.a.", "Y"), (11, "K2", "CEM", "Y")}
+    mart = {(r.customer_src_id, r.customer_name, r.is_active) for r in loader.snapshot("dim_customers", 2).where("customer_surr_id > 0").collect()}
+    assert mart == {(str(i), name, active) for i, _, name, active in found}
